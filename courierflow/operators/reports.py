@@ -185,12 +185,40 @@ def delivery_time_quantiles(states: DataFrame, restaurant_places: DataFrame, acc
     )
 
 
-def distinct_customers_approx(jobs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Jobs and estimated distinct customers (phone digits) per drop-off area
-    and day, from a HyperLogLog++ sketch merged across partitions."""
-    d = jobs.filter(F.col("dropoff_area_id").isNotNull()).withColumn("_cust", digits_only(F.col("mobile_number")))
-    return d.groupBy(F.col("dropoff_area_id").alias("area_id"), F.to_date("create_time").alias("day")).agg(
-        F.count(F.lit(1)).alias("n_jobs"), F.approx_count_distinct("_cust", rsd).alias("customers")
+def distinct_customers_approx(jobs: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+    """Jobs and distinct customers (phone digits) per drop-off area and day.
+
+    Every group gets a HyperLogLog++ estimate, merged from per-partition
+    sketches. Groups whose estimate is below ``exact_below`` are recounted
+    exactly with a two-stage distinct (group-customer pairs, then a count),
+    so small groups are exact; the recount reads only those groups' rows and
+    never gathers a group's customers in one place.
+    """
+    keyed = jobs.filter(F.col("dropoff_area_id").isNotNull()).select(
+        F.col("dropoff_area_id").alias("area_id"), F.to_date("create_time").alias("day"),
+        digits_only(F.col("mobile_number")).alias("_cust"),
+    )
+    est = keyed.groupBy("area_id", "day").agg(
+        F.count(F.lit(1)).alias("n_jobs"), F.approx_count_distinct("_cust", rsd).alias("_est")
+    )
+    small = est.filter(F.col("_est") < exact_below).select("area_id", "day")
+    exact = (
+        keyed.join(small, ["area_id", "day"], "left_semi")
+        .filter(F.col("_cust").isNotNull())
+        .select("area_id", "day", "_cust")
+        .distinct()
+        .groupBy("area_id", "day")
+        .agg(F.count(F.lit(1)).alias("_exact"))
+    )
+    small_flag = small.withColumn("_small", F.lit(True))
+    return (
+        est.join(small_flag, ["area_id", "day"], "left")
+        .join(exact, ["area_id", "day"], "left")
+        .select(
+            "area_id", "day", "n_jobs",
+            F.when(F.col("_small").isNotNull(), F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_est"))
+            .cast("bigint").alias("customers"),
+        )
     )
 
 
