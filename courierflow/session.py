@@ -74,7 +74,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     base = os.path.join(root, "courierflow-out")
     if "://" not in base:
         os.makedirs(base, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+        return os.path.join(tempfile.mkdtemp(prefix=f"{name}-", dir=base), "data")
     import uuid
 
     return f"{base}/{name}-{uuid.uuid4().hex}"
