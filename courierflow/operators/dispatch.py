@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -37,13 +37,16 @@ def couriers_by_area(positions: DataFrame, index, areas: DataFrame, as_of: datet
     return _per_area(areas, counts, "drivers_in_area")
 
 
-def inbound_by_area(states: DataFrame, intake: DataFrame, areas: DataFrame, as_of: datetime, period_min: int = 20) -> DataFrame:
-    """Active jobs collected strictly after as_of - period, per drop-off area.
-    Counts jobs, not couriers; a NULL collection time never counts."""
+def inbound_by_area(states: DataFrame, areas: DataFrame, as_of: datetime, period_min: int = 20) -> DataFrame:
+    """Active jobs collected strictly after as_of - period, per drop-off area
+    (carried on the job state, so no join back to the requests). Counts
+    jobs, not couriers; a NULL collection time never counts."""
     inbound = states.filter(
         F.col("status_id").isin(2, 3) & (F.col("payload_collected_time") > _minutes_before(as_of, period_min))
-    ).join(intake.select("job_id", F.col("dropoff_area_id").alias("area_id")), "job_id")
-    counts = inbound.groupBy("area_id").agg(F.count(F.lit(1)).alias("drivers_soon_to_be_in_area"))
+    )
+    counts = inbound.groupBy(F.col("dropoff_area_id").alias("area_id")).agg(
+        F.count(F.lit(1)).alias("drivers_soon_to_be_in_area")
+    )
     return _per_area(areas, counts, "drivers_soon_to_be_in_area")
 
 
@@ -62,56 +65,16 @@ def coverage_map(
     rate = round(forecast / (60 / period)); needed = round(rate + pending -
     weight * drivers - weight * inbound), unclamped, half away from zero in
     exact decimals. The running total and the share use the total need over
-    all rows (NULL share when it is 0). One row per forecast area, so the
-    unpartitioned window holds only as many rows as there are areas.
+    all rows (NULL share when it is 0). This is the one-moment case of
+    :func:`courierflow.operators.coverage.coverage_at`.
     """
-    per_period = F.lit(60).cast("decimal(10,0)") / F.lit(period_min).cast("decimal(10,0)")
-    w = F.lit(str(weight)).cast("decimal(10,4)")
-    j = (
-        current.join(pending, "area_id", "left")
-        .join(drivers, "area_id", "left")
-        .join(inbound, "area_id", "left")
-        .join(centroids, "area_id", "left")
-        .join(polygons.select("area_id", "area_wkt"), "area_id", "left")
-    )
-    jp = F.coalesce(F.col("jobs_pending"), F.lit(0)).cast("bigint")
-    dr = F.coalesce(F.col("drivers_in_area"), F.lit(0)).cast("bigint")
-    ib = F.coalesce(F.col("drivers_soon_to_be_in_area"), F.lit(0)).cast("bigint")
-    rate = F.round(F.col("predicted_value") / per_period, 0).cast("bigint")
-    j = j.select(
-        "area_id",
-        rate.alias("rate_of_jobs"),
-        jp.alias("jobs_pending"),
-        dr.alias("drivers_in_area"),
-        ib.alias("drivers_soon_to_be_in_area"),
-        "centroid_x",
-        "centroid_y",
-        "area_wkt",
-    )
-    needed = F.round(
-        F.col("rate_of_jobs").cast("decimal(20,4)")
-        + F.col("jobs_pending").cast("decimal(20,4)")
-        - w * F.col("drivers_in_area").cast("decimal(20,4)")
-        - w * F.col("drivers_soon_to_be_in_area").cast("decimal(20,4)"),
-        0,
-    ).cast("bigint")
-    j = j.withColumn("amount_of_drivers_needed", needed)
-    ordered = Window.orderBy("area_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = Window.orderBy("area_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    total = F.sum("amount_of_drivers_needed").over(everything)
-    return j.select(
-        "area_id",
-        "rate_of_jobs",
-        "jobs_pending",
-        "drivers_in_area",
-        "drivers_soon_to_be_in_area",
-        "amount_of_drivers_needed",
-        F.sum("amount_of_drivers_needed").over(ordered).cast("bigint").alias("running_total"),
-        F.when(total != 0, F.col("amount_of_drivers_needed") / total).cast("double").alias("coverage"),
-        "centroid_x",
-        "centroid_y",
-        "area_wkt",
-    )
+    from courierflow.operators.coverage import coverage_at
+
+    def at(df: DataFrame) -> DataFrame:
+        return df.withColumn("as_of", F.lit(0))
+
+    out = coverage_at(at(current), at(pending), at(drivers), at(inbound), centroids, polygons, period_min, weight)
+    return out.drop("as_of")
 
 
 def busy_couriers(states: DataFrame, as_of: datetime, minutes: int = 60) -> DataFrame:

@@ -144,7 +144,8 @@ def fold_job_states(jobs: DataFrame, steps: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("end_time"),
     )
     folded = per_job.select("job_id", F.aggregate("steps", init, _fold_step).alias("s"))
-    j = jobs.select("job_id", "restaurant_id", "create_time", "pickup_time").join(folded, "job_id", "left")
+    carried = [c for c in ("dropoff_area_id",) if c in jobs.columns]
+    j = jobs.select("job_id", "restaurant_id", "create_time", "pickup_time", *carried).join(folded, "job_id", "left")
     return j.select(
         "job_id",
         "restaurant_id",
@@ -155,9 +156,55 @@ def fold_job_states(jobs: DataFrame, steps: DataFrame) -> DataFrame:
         F.col("s.start_time").alias("start_time"),
         F.col("s.payload_collected_time").alias("payload_collected_time"),
         F.col("s.end_time").alias("end_time"),
+        *carried,
     )
 
 
+SNAPSHOT = (
+    "array<struct<t:timestamp,status_id:int,driver_id:bigint,start_time:timestamp,"
+    "payload_collected_time:timestamp,end_time:timestamp>>"
+)
+
+
+def fold_job_history(jobs: DataFrame, steps: DataFrame) -> DataFrame:
+    """Each job's state after every one of its steps, in order: one fold
+    from which the state at any moment is read without refolding (the last
+    snapshot at or before the moment). Rows: the job's own columns plus
+    ``snaps`` (empty for a job without steps)."""
+    per_job = steps.groupBy("job_id").agg(
+        F.array_sort(F.collect_list(F.struct("t", "kind", "id", "code", "driver_id"))).alias("steps")
+    )
+    init = fields(
+        state=fields(
+            status_id=F.lit(1),
+            driver_id=F.lit(None).cast("bigint"),
+            start_time=F.lit(None).cast("timestamp"),
+            payload_collected_time=F.lit(None).cast("timestamp"),
+            end_time=F.lit(None).cast("timestamp"),
+        ),
+        snaps=F.array().cast(SNAPSHOT),
+    )
+
+    def step(acc, s):
+        new = _fold_step(acc["state"], s)
+        snap = fields(
+            t=s["t"], status_id=new["status_id"], driver_id=new["driver_id"], start_time=new["start_time"],
+            payload_collected_time=new["payload_collected_time"], end_time=new["end_time"],
+        )
+        return fields(state=new, snaps=F.concat(acc["snaps"], F.array(snap)))
+
+    history = per_job.select("job_id", F.aggregate("steps", init, step)["snaps"].alias("snaps"))
+    carried = [c for c in ("dropoff_area_id",) if c in jobs.columns]
+    j = jobs.select("job_id", "restaurant_id", "create_time", "pickup_time", *carried).join(history, "job_id", "left")
+    return j.withColumn("snaps", F.coalesce(F.col("snaps"), F.array().cast(SNAPSHOT)))
+
+
+def state_at(snaps, moment):
+    """The job state (struct, NULL fields while pending) at ``moment``."""
+    seen = F.filter(snaps, lambda x: x["t"] <= moment)
+    return F.get(seen, F.size(seen) - 1)
+
+
 def job_states(intake: DataFrame, claims: DataFrame, couriers: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
     """Current state of every job created by as_of."""
     jobs = accepted_jobs(intake).filter(F.col("create_time") <= F.lit(as_of))

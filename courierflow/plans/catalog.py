@@ -83,6 +83,14 @@ class Delivery:
             self._states[as_of] = job_ops.fold_job_states(jobs, steps)
         return self._states[as_of]
 
+    def history(self, until: datetime) -> DataFrame:
+        """Every job created by ``until`` with its state after each step up to
+        ``until``; the state at any earlier moment is read from it."""
+        jobs = self.jobs.filter(F.col("create_time") <= F.lit(until))
+        first = job_ops.first_claims(job_ops.eligible_claims(self.resolved_claims, jobs, until))
+        steps = job_ops.job_steps(jobs, first, self.table("job_events"), until)
+        return job_ops.fold_job_history(jobs, steps)
+
     def positions(self, as_of: datetime = END) -> DataFrame:
         if as_of not in self._positions:
             self._positions[as_of] = location_ops.latest_positions(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierflow.operators import areas as area_ops
+from courierflow.operators import coverage as coverage_ops
 from courierflow.operators import dispatch as dispatch_ops
 from courierflow.operators import forecasts as forecast_ops
 from courierflow.operators import intake as intake_ops
@@ -152,7 +153,7 @@ def couriers_by_area(spark: SparkSession, root: str, as_of: datetime = DISPATCH,
 def inbound_by_area(spark: SparkSession, root: str, as_of: datetime = DISPATCH, period_min: int = 20) -> DataFrame:
     """Jobs recently collected and heading into each drop-off zone."""
     d = Delivery(spark, root)
-    return dispatch_ops.inbound_by_area(d.states(as_of), d.intake, d.areas, as_of, period_min)
+    return dispatch_ops.inbound_by_area(d.states(as_of), d.areas, as_of, period_min)
 
 
 def coverage_map(
@@ -164,13 +165,26 @@ def coverage_map(
 
 
 def coverage_for(d: Delivery, as_of: datetime, period_min: int = 20, weight: float = 0.8) -> DataFrame:
-    states = d.states(as_of)
+    return coverage_moments(d, [as_of], period_min, weight).drop("as_of")
+
+
+def coverage_moments(d: Delivery, moments: list[datetime], period_min: int = 20, weight: float = 0.8) -> DataFrame:
+    """The coverage map at each moment, from one job-history fold."""
+    until = max(moments)
     stored = forecast_ops.stored_forecasts(forecast_ops.prediction_append(None, d.table("area_forecasts")))
-    return dispatch_ops.coverage_map(
-        forecast_ops.current_forecasts(stored, as_of),
-        dispatch_ops.pending_by_area(states, d.restaurant_places, d.areas),
-        dispatch_ops.couriers_by_area(d.positions(as_of), d.index, d.areas, as_of, period_min),
-        dispatch_ops.inbound_by_area(states, d.intake, d.areas, as_of, period_min),
+    pending, inbound = coverage_ops.job_counts_at(d.history(until), d.restaurant_places, moments, period_min)
+    pings = (
+        d.table("courier_pings")
+        .filter(F.col("coordinates").isNotNull())
+        .join(location_ops.known_drivers(d.table("couriers")), "driver_id", "left_semi")
+        .select("driver_id", "ping_id", F.col("coordinates.x").alias("x"), F.col("coordinates.y").alias("y"), "captured")
+    )
+    drivers = coverage_ops.couriers_at(pings, d.index, moments, period_min)
+    return coverage_ops.coverage_at(
+        coverage_ops.forecasts_in_force(stored, moments),
+        pending,
+        drivers,
+        inbound,
         area_ops.area_centroids(d.areas),
         area_ops.area_polygons(d.areas),
         period_min,

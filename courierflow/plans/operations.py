@@ -13,7 +13,7 @@ from courierflow.operators import intake as intake_ops
 from courierflow.operators import maintenance as maint_ops
 from courierflow.operators import reports as report_ops
 from courierflow.plans.catalog import END, Delivery
-from courierflow.plans.dispatch import coverage_for
+from courierflow.plans.dispatch import coverage_moments
 from courierflow.schemas import TABLES
 from courierflow.sources import tables as table_source
 
@@ -93,21 +93,12 @@ def expected_volume(
 
 
 def coverage_replay(spark: SparkSession, root: str, day: date = date(2025, 4, 27)) -> DataFrame:
-    """The hotspot map at minute 30 of every hour of a day. The 24 moments
-    are independent plans over the same tables; their union runs as one job."""
+    """The hotspot map at minute 30 of every hour of a day. All 24 moments
+    read one fold of the job history and one pass over the day's pings."""
     d = Delivery(spark, root)
-    parts = []
-    for h in range(24):
-        as_of = datetime(day.year, day.month, day.day) + timedelta(hours=h, minutes=30)
-        parts.append(
-            coverage_for(d, as_of).select(
-                F.lit(as_of).alias("as_of"), "area_id", "amount_of_drivers_needed", "coverage"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    start = datetime(day.year, day.month, day.day)
+    moments = [start + timedelta(hours=h, minutes=30) for h in range(24)]
+    return coverage_moments(d, moments).select("as_of", "area_id", "amount_of_drivers_needed", "coverage")
 
 
 # --- maintenance ----------------------------------------------------------------------
