@@ -24,39 +24,38 @@ def _moment_array(moments: list[datetime]):
     return F.array(*[F.lit(m) for m in moments])
 
 
-def _unpivot(df: DataFrame, key: str, prefix: str, n: int, moments: list[datetime], name: str) -> DataFrame:
-    """(key, c0..cN-1) -> (as_of, key, name) rows, one per moment."""
-    exploded = df.select(key, F.posexplode(F.array(*[F.col(f"{prefix}{i}") for i in range(n)])).alias("_i", name))
-    return exploded.select(F.get(_moment_array(moments), F.col("_i")).alias("as_of"), key, F.col(name).cast("bigint"))
-
-
 def job_counts_at(history: DataFrame, restaurant_places: DataFrame, moments: list[datetime], period_min: int):
     """Pending jobs per restaurant zone and recently collected active jobs
-    per drop-off zone, at every moment."""
+    per drop-off zone, at every moment. Each job row yields one row per role
+    (restaurant zone, drop-off zone) carrying N per-moment flags, and one
+    partial aggregate sums them, so the history is read once."""
     n = len(moments)
-    cols = []
-    for i, m in enumerate(moments):
+    pend, inb = [], []
+    for m in moments:
         st = state_at(F.col("snaps"), F.lit(m))
         exists = F.col("create_time") <= F.lit(m)
         status = F.coalesce(st["status_id"], F.lit(1))
         recent = st["payload_collected_time"] > F.lit(m - timedelta(minutes=period_min))
-        cols.append(F.when(exists & (status == 1), 1).otherwise(0).alias(f"p{i}"))
-        cols.append(F.when(exists & status.isin(2, 3) & recent, 1).otherwise(0).alias(f"b{i}"))
-    flags = history.select("restaurant_id", "dropoff_area_id", *cols)
-    pending = (
-        flags.join(restaurant_places.select("restaurant_id", "area_id"), "restaurant_id")
-        .filter(F.col("area_id").isNotNull())
-        .groupBy("area_id")
-        .agg(*[F.sum(f"p{i}").alias(f"p{i}") for i in range(n)])
+        pend.append(F.when(exists & (status == 1), 1).otherwise(0))
+        inb.append(F.when(exists & status.isin(2, 3) & recent, 1).otherwise(0))
+    places = restaurant_places.select("restaurant_id", F.col("area_id").alias("_rest_area"))
+    roles = F.array(
+        F.struct(F.lit("p").alias("role"), F.col("_rest_area").alias("area_id"), F.array(*pend).alias("v")),
+        F.struct(F.lit("b").alias("role"), F.col("dropoff_area_id").alias("area_id"), F.array(*inb).alias("v")),
     )
-    inbound = (
-        flags.filter(F.col("dropoff_area_id").isNotNull())
-        .groupBy(F.col("dropoff_area_id").alias("area_id"))
-        .agg(*[F.sum(f"b{i}").alias(f"b{i}") for i in range(n)])
+    rows = (
+        history.join(places, "restaurant_id", "left")
+        .select(F.explode(roles).alias("r"))
+        .select("r.role", "r.area_id", "r.v")
+        .filter(F.col("area_id").isNotNull())
     )
-    return (
-        _unpivot(pending, "area_id", "p", n, moments, "jobs_pending"),
-        _unpivot(inbound, "area_id", "b", n, moments, "drivers_soon_to_be_in_area"),
+    sums = rows.groupBy("role", "area_id").agg(*[F.sum(F.col("v")[i]).alias(f"c{i}") for i in range(n)])
+    long = sums.select(
+        "role", "area_id", F.posexplode(F.array(*[F.col(f"c{i}") for i in range(n)])).alias("_i", "n")
+    ).select("role", "area_id", F.get(_moment_array(moments), F.col("_i")).alias("as_of"), "n")
+    return long.groupBy("as_of", "area_id").agg(
+        F.sum(F.when(F.col("role") == "p", F.col("n")).otherwise(0)).cast("bigint").alias("jobs_pending"),
+        F.sum(F.when(F.col("role") == "b", F.col("n")).otherwise(0)).cast("bigint").alias("drivers_soon_to_be_in_area"),
     )
 
 
@@ -80,9 +79,8 @@ def couriers_at(pings: DataFrame, index: AreaIndex, moments: list[datetime], per
 
 def coverage_at(
     forecasts_in_force: DataFrame,
-    pending: DataFrame,
+    job_counts: DataFrame,
     drivers: DataFrame,
-    inbound: DataFrame,
     centroids: DataFrame,
     polygons: DataFrame,
     period_min: int = 20,
@@ -95,9 +93,8 @@ def coverage_at(
     w = F.lit(str(weight)).cast("decimal(10,4)")
     keys = ["as_of", "area_id"]
     j = (
-        forecasts_in_force.join(pending, keys, "left")
+        forecasts_in_force.join(job_counts, keys, "left")
         .join(drivers, keys, "left")
-        .join(inbound, keys, "left")
         .join(centroids, "area_id", "left")
         .join(polygons.select("area_id", "area_wkt"), "area_id", "left")
     )

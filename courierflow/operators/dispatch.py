@@ -73,7 +73,8 @@ def coverage_map(
     def at(df: DataFrame) -> DataFrame:
         return df.withColumn("as_of", F.lit(0))
 
-    out = coverage_at(at(current), at(pending), at(drivers), at(inbound), centroids, polygons, period_min, weight)
+    counts = at(pending).join(at(inbound), ["as_of", "area_id"], "full_outer")
+    out = coverage_at(at(current), counts, at(drivers), centroids, polygons, period_min, weight)
     return out.drop("as_of")
 
 

@@ -32,26 +32,32 @@ def _reduce_jobs(jobs: DataFrame, k: int) -> DataFrame:
 def nearest_open_jobs(positions: DataFrame, jobs: DataFrame, k: int) -> DataFrame:
     """For each position (driver_id, x, y), its k nearest jobs (job_id,
     restaurant_id, rx, ry) by planar distance, ties by lower job_id.
-    Output: driver_id, rank, job_id, restaurant_id, distance."""
+    Output: driver_id, rank, job_id, restaurant_id, distance.
+
+    Both inputs are materialised once (reliable checkpoints, so a lost
+    executor recomputes nothing upstream); each level then costs one pass
+    over the still-open positions and a count of those it settled.
+    """
     spark = positions.sparkSession
-    pos = positions.filter(F.col("x").isNotNull() & F.col("y").isNotNull()).select("driver_id", "x", "y")
+    pos = positions.filter(F.col("x").isNotNull() & F.col("y").isNotNull()).select("driver_id", "x", "y").checkpoint()
     cand_jobs = _reduce_jobs(jobs.filter(F.col("rx").isNotNull() & F.col("ry").isNotNull()), k).checkpoint()
-    bounds = (
-        cand_jobs.select(F.col("rx").alias("x"), F.col("ry").alias("y"))
-        .unionByName(pos.select("x", "y"))
-        .agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"), F.count(F.lit(1)))
+    b = (
+        cand_jobs.select(F.col("rx").alias("x"), F.col("ry").alias("y"), F.lit(1).alias("j"))
+        .unionByName(pos.select("x", "y", F.lit(0).alias("j")))
+        .agg(F.min("x"), F.max("x"), F.min("y"), F.max("y"), F.sum("j"), F.count(F.lit(1)))
         .first()
     )
-    n_jobs = cand_jobs.count()
     empty = spark.createDataFrame([], "driver_id bigint, rank int, job_id bigint, restaurant_id bigint, distance double")
-    if n_jobs == 0 or bounds[4] == 0:
+    n_jobs = b[4] or 0
+    remaining = (b[5] or 0) - n_jobs
+    if n_jobs == 0 or remaining == 0:
         return empty
-    span = max(bounds[1] - bounds[0], bounds[3] - bounds[2], 1e-9)
+    span = max(b[1] - b[0], b[3] - b[2], 1e-9)
     # start where a 3 x 3 block holds about k jobs on average
     base = max(span * math.sqrt(k / (9.0 * n_jobs)), span / 2**20)
     top = max(0, math.ceil(math.log2(span / base)))
     block = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
-    pending = pos.checkpoint()
+    pending = pos
     answers = []
     for level in range(top + 1):
         side = base * (2**level)
@@ -73,14 +79,16 @@ def nearest_open_jobs(positions: DataFrame, jobs: DataFrame, k: int) -> DataFram
         stats = Window.partitionBy("driver_id")
         best = best.withColumn("_n", F.count(F.lit(1)).over(stats)).withColumn("_far", F.max("distance").over(stats))
         done = F.lit(True) if last else ((F.col("_n") == k) & (F.col("_far") <= F.lit(side * (1 - 1e-9))))
-        best = best.withColumn("_done", done).checkpoint()
-        answers.append(best.filter("_done").select("driver_id", F.col("rank").cast("int"), "job_id", "restaurant_id", "distance"))
+        settled = best.filter(done).select(
+            "driver_id", F.col("rank").cast("int").alias("rank"), "job_id", "restaurant_id", "distance"
+        ).checkpoint()
+        answers.append(settled)
         if last:
             break
-        finished = best.filter("_done").select("driver_id").distinct()
-        pending = pending.join(finished, "driver_id", "left_anti").checkpoint()
-        if pending.isEmpty():
+        remaining -= settled.filter(F.col("rank") == 1).count()
+        if remaining <= 0:
             break
+        pending = pending.join(settled.select("driver_id"), "driver_id", "left_anti")
     out = answers[0]
     for a in answers[1:]:
         out = out.unionByName(a)

@@ -71,13 +71,24 @@ class Delivery:
     def jobs(self) -> DataFrame:
         return job_ops.accepted_jobs(self.intake)
 
+    @cached_property
+    def job_core(self) -> DataFrame:
+        """The accepted jobs' key columns, materialised once (a reliable
+        checkpoint in the shared folder). Job states read them three times
+        (claims, events, the fold), so the request table is deduplicated and
+        placed once instead of once per use, and a lost executor recomputes
+        nothing upstream of it."""
+        return self.jobs.select(
+            "job_id", "restaurant_id", "create_time", "pickup_time", "dropoff_area_id", "received_at"
+        ).checkpoint()
+
     @cached_property
     def resolved_claims(self) -> DataFrame:
         return job_ops.resolved_claims(self.table("courier_claims"), self.table("couriers"))
 
     def states(self, as_of: datetime = END) -> DataFrame:
         if as_of not in self._states:
-            jobs = self.jobs.filter(F.col("create_time") <= F.lit(as_of))
+            jobs = self.job_core.filter(F.col("create_time") <= F.lit(as_of))
             first = job_ops.first_claims(job_ops.eligible_claims(self.resolved_claims, jobs, as_of))
             steps = job_ops.job_steps(jobs, first, self.table("job_events"), as_of)
             self._states[as_of] = job_ops.fold_job_states(jobs, steps)
@@ -86,7 +97,7 @@ class Delivery:
     def history(self, until: datetime) -> DataFrame:
         """Every job created by ``until`` with its state after each step up to
         ``until``; the state at any earlier moment is read from it."""
-        jobs = self.jobs.filter(F.col("create_time") <= F.lit(until))
+        jobs = self.job_core.filter(F.col("create_time") <= F.lit(until))
         first = job_ops.first_claims(job_ops.eligible_claims(self.resolved_claims, jobs, until))
         steps = job_ops.job_steps(jobs, first, self.table("job_events"), until)
         return job_ops.fold_job_history(jobs, steps)

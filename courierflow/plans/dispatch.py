@@ -172,7 +172,7 @@ def coverage_moments(d: Delivery, moments: list[datetime], period_min: int = 20,
     """The coverage map at each moment, from one job-history fold."""
     until = max(moments)
     stored = forecast_ops.stored_forecasts(forecast_ops.prediction_append(None, d.table("area_forecasts")))
-    pending, inbound = coverage_ops.job_counts_at(d.history(until), d.restaurant_places, moments, period_min)
+    job_counts = coverage_ops.job_counts_at(d.history(until), d.restaurant_places, moments, period_min)
     pings = (
         d.table("courier_pings")
         .filter(F.col("coordinates").isNotNull())
@@ -182,9 +182,8 @@ def coverage_moments(d: Delivery, moments: list[datetime], period_min: int = 20,
     drivers = coverage_ops.couriers_at(pings, d.index, moments, period_min)
     return coverage_ops.coverage_at(
         coverage_ops.forecasts_in_force(stored, moments),
-        pending,
+        job_counts,
         drivers,
-        inbound,
         area_ops.area_centroids(d.areas),
         area_ops.area_polygons(d.areas),
         period_min,
