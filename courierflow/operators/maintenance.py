@@ -102,36 +102,45 @@ def reassign_moved(old_places: DataFrame, new_points: DataFrame, index: AreaInde
     return changed.unionByName(kept)
 
 
+RANGE_CHECKS = [
+    ("delivery_requests", "pickup_in_min", "pickup_in_min < 0"),
+    ("delivery_requests", "payment_due", "payment_due < 0"),
+    ("delivery_requests", "package_size", "package_size < 1"),
+    ("job_events", "status_id", "NOT status_id BETWEEN 1 AND 5"),
+]
+
+
 def constraint_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Counts of duplicate keys, over-long text, out-of-range values and
-    dangling references, one row per check (zero counts included)."""
-    checks: list[DataFrame] = []
-
-    def row(table: str, rule: str, column: str, agg):
-        return agg.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(column).alias("column_name"), F.col("v").cast("bigint").alias("violations"))
+    dangling references, one row per check (zero counts included).
 
+    Each table is scanned once for all of its row checks (one aggregate with
+    a column per check, then unpivoted); each reference check is one anti
+    join against the parent's distinct keys."""
+    parts: list[DataFrame] = []
     for name, schema in TABLES.items():
         key = schema.fields[0].name
-        df = tables[name]
-        checks.append(row(name, "duplicate_key", key, df.agg((F.count(F.lit(1)) - F.countDistinct(key)).alias("v"))))
-    for name, column, limit in LENGTH_LIMITS:
-        df = tables[name]
-        checks.append(row(name, "too_long", column, df.agg(F.count_if(F.length(column) > limit).alias("v"))))
-    ranges = [
-        ("delivery_requests", "pickup_in_min", F.col("pickup_in_min") < 0),
-        ("delivery_requests", "payment_due", F.col("payment_due") < 0),
-        ("delivery_requests", "package_size", F.col("package_size") < 1),
-        ("job_events", "status_id", ~F.col("status_id").between(1, 5)),
-    ]
-    for name, column, bad in ranges:
-        checks.append(row(name, "out_of_range", column, tables[name].agg(F.count_if(bad).alias("v"))))
+        checks = [("duplicate_key", key, F.count(F.lit(1)) - F.countDistinct(key))]
+        checks += [("too_long", c, F.count_if(F.length(c) > n)) for t, c, n in LENGTH_LIMITS if t == name]
+        checks += [("out_of_range", c, F.count_if(F.expr(cond))) for t, c, cond in RANGE_CHECKS if t == name]
+        agg = tables[name].agg(*[v.cast("bigint").alias(f"v{i}") for i, (_, _, v) in enumerate(checks)])
+        rows = F.array(*[
+            F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"), F.col(f"v{i}").alias("violations"))
+            for i, (rule, col, _) in enumerate(checks)
+        ])
+        parts.append(agg.select(F.explode(rows).alias("r")).select(
+            F.lit(name).alias("table_name"), "r.rule", "r.column_name", "r.violations"
+        ))
     for child, column, parent, pkey in REFERENCES:
         keys = tables[parent].select(F.col(pkey).alias(column)).distinct()
         dangling = tables[child].filter(F.col(column).isNotNull()).join(keys, column, "left_anti")
-        checks.append(row(child, "missing_reference", column, dangling.agg(F.count(F.lit(1)).alias("v"))))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
+        parts.append(dangling.agg(F.count(F.lit(1)).alias("violations")).select(
+            F.lit(child).alias("table_name"), F.lit("missing_reference").alias("rule"), F.lit(column).alias("column_name"),
+            "violations",
+        ))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
