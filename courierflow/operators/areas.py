@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from courierflow.functions import geometry, wkt
+from courierflow.sources.versions import write_version
 
 
 def ingest_areas(raw: DataFrame) -> DataFrame:
@@ -61,8 +62,7 @@ def area_centroids(accepted: DataFrame) -> DataFrame:
 
 
 def write_areas(ingested: DataFrame, accepted_path: str, rejected_path: str) -> None:
-    """Write accepted areas as a typed table and quarantine the rest."""
-    ingested.filter(F.col("status") == "accepted").drop("status").write.mode("overwrite").parquet(accepted_path)
-    ingested.filter(F.col("status") != "accepted").select("area_id", "name", "status").write.mode(
-        "overwrite"
-    ).parquet(rejected_path)
+    """Write accepted areas as a typed table and quarantine the rest, each as
+    a new version of its table."""
+    write_version(ingested.filter(F.col("status") == "accepted").drop("status"), accepted_path)
+    write_version(ingested.filter(F.col("status") != "accepted").select("area_id", "name", "status"), rejected_path)

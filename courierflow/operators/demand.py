@@ -148,6 +148,9 @@ def late_request_report(jobs_area: DataFrame, delay_min: int = 60) -> DataFrame:
     )
 
 
-def write_series(series: DataFrame, path: str) -> None:
-    """Write the series table, replacing the stored one."""
-    series.write.mode("overwrite").parquet(path)
+def write_series(series: DataFrame, path: str) -> str:
+    """Write the series as the newest version of the stored series table
+    (readers take the newest version, so it replaces the stored one)."""
+    from courierflow.sources.versions import write_version
+
+    return write_version(series, path)

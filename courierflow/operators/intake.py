@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from courierflow.functions import wkt
 from courierflow.functions.text import normalize_email
 from courierflow.operators.placement import AreaIndex
+from courierflow.sources.versions import write_version
 
 
 def with_point(df: DataFrame, wkt_col: str, x: str = "x", y: str = "y") -> DataFrame:
@@ -108,28 +109,35 @@ INTAKE_COLUMNS = [
 
 def write_intake(intake: DataFrame, out: str) -> None:
     """Write address, customer, job detail and job tables for accepted
-    requests, and quarantine the rejects. Keys are the request id, so a rerun
-    over the same input overwrites with the same rows and adds none."""
+    requests, and quarantine the rejects, each as a new version of its table.
+    Keys are the request id, so a rerun over the same input writes the same
+    rows again and adds none."""
     ok = intake.filter(F.col("reject_reason").isNull())
-    ok.select(
-        F.col("job_id").alias("address_id"), "street", F.struct(F.col("dropoff_x").alias("x"), F.col("dropoff_y").alias("y")).alias("map_point"),
-        F.col("dropoff_area_id").alias("area_id"),
-    ).write.mode("overwrite").parquet(f"{out}/address")
-    ok.select(
-        F.col("job_id").alias("customer_id"), "first_name", "last_name", F.col("job_id").alias("address_id"), "mobile_number"
-    ).write.mode("overwrite").parquet(f"{out}/customer")
-    ok.select(
-        F.col("job_id").alias("job_detail_id"), "restaurant_id", F.col("job_id").alias("customer_id"), "tip_text", "prepaid",
-        "payment_due", "create_time", F.col("pickup_time").alias("pickup_time_requested"), "package_size",
-    ).write.mode("overwrite").parquet(f"{out}/job_detail")
-    ok.select(
-        "job_id", "restaurant_id", "create_time", F.lit(None).cast("bigint").alias("driver_id"), "status_id",
-        F.lit(None).cast("timestamp").alias("start_time"), F.lit(None).cast("timestamp").alias("payload_collected_time"),
-        F.lit(None).cast("timestamp").alias("end_time"),
-    ).write.mode("overwrite").parquet(f"{out}/job")
-    intake.filter(F.col("reject_reason").isNotNull()).select("request_id", "reject_reason").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/rejected_requests")
+    point = F.struct(F.col("dropoff_x").alias("x"), F.col("dropoff_y").alias("y"))
+    write_version(
+        ok.select(F.col("job_id").alias("address_id"), "street", point.alias("map_point"), F.col("dropoff_area_id").alias("area_id")),
+        f"{out}/address",
+    )
+    write_version(
+        ok.select(F.col("job_id").alias("customer_id"), "first_name", "last_name", F.col("job_id").alias("address_id"), "mobile_number"),
+        f"{out}/customer",
+    )
+    write_version(
+        ok.select(
+            F.col("job_id").alias("job_detail_id"), "restaurant_id", F.col("job_id").alias("customer_id"), "tip_text", "prepaid",
+            "payment_due", "create_time", F.col("pickup_time").alias("pickup_time_requested"), "package_size",
+        ),
+        f"{out}/job_detail",
+    )
+    write_version(
+        ok.select(
+            "job_id", "restaurant_id", "create_time", F.lit(None).cast("bigint").alias("driver_id"), "status_id",
+            F.lit(None).cast("timestamp").alias("start_time"), F.lit(None).cast("timestamp").alias("payload_collected_time"),
+            F.lit(None).cast("timestamp").alias("end_time"),
+        ),
+        f"{out}/job",
+    )
+    write_version(intake.filter(F.col("reject_reason").isNotNull()).select("request_id", "reject_reason"), f"{out}/rejected_requests")
 
 
 def restaurant_onboarding(restaurants: DataFrame, index: AreaIndex) -> DataFrame:
@@ -168,10 +176,11 @@ def courier_onboarding(couriers: DataFrame) -> DataFrame:
 
 def write_onboarding(couriers_onboarded: DataFrame, out: str) -> None:
     """User table with unique emails, and the driver table linked to it."""
-    couriers_onboarded.groupBy("user_id", "email").agg(
-        F.first("first_name").alias("first_name"), F.first("last_name").alias("last_name")
-    ).write.mode("overwrite").parquet(f"{out}/user")
-    couriers_onboarded.write.mode("overwrite").parquet(f"{out}/driver")
+    users = couriers_onboarded.groupBy("user_id", "email").agg(
+        F.min_by("first_name", "driver_id").alias("first_name"), F.min_by("last_name", "driver_id").alias("last_name")
+    )
+    write_version(users, f"{out}/user")
+    write_version(couriers_onboarded, f"{out}/driver")
 
 
 def records_by_id(requests: DataFrame, ids: DataFrame, id_col: str = "request_id") -> DataFrame:

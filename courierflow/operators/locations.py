@@ -38,5 +38,9 @@ def rejected_pings(pings: DataFrame, couriers: DataFrame, as_of: datetime) -> Da
 
 
 def write_positions(positions: DataFrame, rejects: DataFrame, out: str) -> None:
-    positions.write.mode("overwrite").parquet(f"{out}/driver_location")
-    rejects.write.mode("overwrite").parquet(f"{out}/rejected_pings")
+    """The driver location table and the pings of unknown drivers, each as a
+    new version of its table."""
+    from courierflow.sources.versions import write_version
+
+    write_version(positions, f"{out}/driver_location")
+    write_version(rejects, f"{out}/rejected_pings")

@@ -8,7 +8,7 @@ dimensions (restaurants, zones, couriers) are joined stream-static.
 * request intake: state-store dedup on request_id (any lateness), then the
   batch intake rules; file sink with exactly-once commit log.
 * hourly demand: intake, restaurant zone, then a streaming count per zone and
-  pickup hour in update mode; each micro-batch's changed counts are written
+  pickup hour in update mode; each micro-batch's changed counts are appended
   under their batch id, and the newest count per key wins on read.
 * courier positions: per-courier state kept by ``applyInPandasWithState``
   with an event-time timeout that forgets couriers silent for the expiry.
@@ -63,8 +63,12 @@ def read_request_intake(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def _write_batch(sink: str):
+    """Append a micro-batch's rows under its batch id. A batch replayed after
+    a stop appends the same rows again; readers keep one row per key and
+    batch, so the replay changes nothing."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{sink}/batch_id={batch_id}")
 
     return write
 
@@ -79,8 +83,8 @@ def stream_hourly_demand(
     sink: str,
 ) -> None:
     """Live counts of distinct jobs per zone and pickup hour, any lateness.
-    Each micro-batch writes its changed keys under its batch id, so a replayed
-    batch overwrites its own output."""
+    Each micro-batch appends its changed keys under its batch id; a replayed
+    batch repeats identical rows, which the reader collapses."""
     stream = source(spark, landing, "delivery_requests")
     intake = intake_ops.request_intake(stream, restaurants, index)
     jobs_area = demand_ops.jobs_with_area(job_ops.accepted_jobs(intake), restaurant_places)

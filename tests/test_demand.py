@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from courierflow.operators import demand as demand_ops
-from courierflow.sources import series_files
+from courierflow.sources import series_files, versions
 
 JOBS = "job_id long, area_id long, pickup_time timestamp, received_at timestamp"
 
@@ -89,12 +89,17 @@ def test_export_import_round_trip_in_both_layouts(spark, tmp_path):
     out = str(tmp_path / "export")
     written = {r.area_id: r.rows_written for r in series_files.export_series(series, out).collect()}
     assert written == {3: 30, 17: 30}
+    version = versions.latest_version(spark, out)
     for area in (3, 17):
-        files = [f for f in os.listdir(os.path.join(out, f"area_id={area}")) if f.endswith(".csv")]
+        files = [f for f in os.listdir(os.path.join(version, f"area_id={area}")) if f.endswith(".csv")]
         assert len(files) == 1
-        lines = open(os.path.join(out, f"area_id={area}", files[0])).read().splitlines()
+        lines = open(os.path.join(version, f"area_id={area}", files[0])).read().splitlines()
         assert lines[0] == "timestamp,numberOfDeliveries" and lines[1].startswith("2025-04-01 00:00:00,")
     assert sorted(map(tuple, series_files.import_series(spark, out).collect())) == sorted(rows)
+    # a later export of one area replaces that area only
+    series_files.export_series(series.filter("area_id = 3").withColumn("count_of_jobs", F.lit(9).cast("long")), out)
+    again = sorted(map(tuple, series_files.import_series(spark, out).collect()))
+    assert again == sorted([(a, t, 9 if a == 3 else c) for a, t, c in rows])
     legacy = tmp_path / "legacy" / "area_id=3"
     legacy.mkdir(parents=True)
     body = ["timestamp, numberOfDeliveries", "datetime, int", "T, "]
