@@ -182,3 +182,31 @@ def run_forecast_refresh(
     snapshot = states if saved is None else maint_ops.model_state_upsert(saved, states)
     write_version(snapshot, models)
     return decided.filter("accepted").select("area_id", "start_hour", "predicted_value")
+
+
+def run_forecast_backfill(
+    spark: SparkSession,
+    root: str,
+    store: str,
+    models: str,
+    search_log: str,
+    passes_log: str,
+    moments: list[datetime],
+    min_rows: int = 1000,
+) -> list[datetime]:
+    """Run the refresh pass at each moment in order, each resuming from the
+    store and model snapshot the previous pass left. A finished pass is
+    recorded in ``passes_log`` after its model state is saved; a backfill
+    restarted after a stop skips the recorded passes. Returns the moments
+    run by this call."""
+    done: set = set()
+    if _exists(spark, passes_log):
+        done = {r.as_of for r in spark.read.parquet(passes_log).select("as_of").distinct().collect()}
+    ran = []
+    for moment in sorted(moments):
+        if moment in done:
+            continue
+        run_forecast_refresh(spark, root, store, models, search_log, moment, min_rows)
+        spark.createDataFrame([(moment,)], "as_of timestamp").write.mode("append").parquet(passes_log)
+        ran.append(moment)
+    return ran

@@ -36,3 +36,17 @@ def test_forecast_refresh_rerun_adds_nothing(spark, data_root, tmp_path):
     starts = spark.read.parquet(log).filter("in_progress").count()
     ends = spark.read.parquet(log).filter("NOT in_progress").count()
     assert starts == ends
+
+
+def test_backfill_resumes_and_matches_one_pass(spark, data_root, tmp_path):
+    root = os.path.join(data_root, "sf0.001")
+    moments = [dt(2025, 4, 27, 22), dt(2025, 4, 27, 23), dt(2025, 4, 28)]
+    paths = [str(tmp_path / n) for n in ("store", "models", "log", "passes")]
+    assert publish.run_forecast_backfill(spark, root, *paths, moments[:2], 1000) == moments[:2]
+    # a restart with the full list runs only the pass not yet finished
+    assert publish.run_forecast_backfill(spark, root, *paths, moments, 1000) == moments[2:]
+    stored = spark.read.parquet(paths[0])
+    assert stored.count() == stored.select("area_id", "start_hour").distinct().count()
+    one = [str(tmp_path / n) for n in ("store1", "models1", "log1")]
+    publish.run_forecast_refresh(spark, root, *one, moments[-1], 1000)
+    assert sorted(tuple(r) for r in stored.collect()) == sorted(tuple(r) for r in spark.read.parquet(one[0]).collect())
