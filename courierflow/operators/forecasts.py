@@ -27,10 +27,8 @@ def prediction_append(store: DataFrame | None, new: DataFrame) -> DataFrame:
         "forecast_id", "area_id", "start_hour", F.col("predicted_value").cast("decimal(18,6)").alias("predicted_value"),
         "written_at",
     )
-    first = rows.groupBy("area_id", "start_hour").agg(F.min(F.struct("written_at", "forecast_id")).alias("_f"))
-    decided = rows.join(first, ["area_id", "start_hour"], "left").withColumn(
-        "accepted", F.col("forecast_id") == F.col("_f.forecast_id")
-    )
+    order = Window.partitionBy("area_id", "start_hour").orderBy("written_at", "forecast_id")
+    decided = rows.withColumn("accepted", F.row_number().over(order) == 1)
     if store is not None:
         present = store.select("area_id", "start_hour").distinct().withColumn("_present", F.lit(True))
         decided = decided.join(present, ["area_id", "start_hour"], "left").withColumn(

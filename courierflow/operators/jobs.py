@@ -118,8 +118,8 @@ def job_steps(jobs: DataFrame, first: DataFrame, events: DataFrame, as_of: datet
         F.lit(CLAIM).alias("code"), "driver_id",
     )
     ev = (
-        events.dropDuplicates(["event_id"])
-        .filter(F.col("event_time") <= F.lit(as_of))
+        events.filter(F.col("event_time") <= F.lit(as_of))
+        .dropDuplicates(["event_id"])
         .join(jobs.select(F.col("job_id").alias("request_id")), "request_id", "left_semi")
     )
     event_steps = ev.select(

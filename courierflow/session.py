@@ -19,6 +19,31 @@ SESSION_CONF = {
 }
 
 
+# Settings for a large cluster reading tens of terabytes. Shuffles start
+# wide and adaptive execution coalesces them towards the advisory size, so
+# partitions stay a few hundred MB whatever the input; file splits match.
+# Skewed partitions (a hot account, a hot kitchen) are split at run time;
+# small dimensions are broadcast when their measured shuffle output is under
+# the runtime threshold. Streaming state lives in RocksDB, off the JVM heap.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(512 * 1024 * 1024),
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def apply_cluster_conf(spark: SparkSession) -> None:
+    """Apply :data:`SESSION_CONF` and :data:`CLUSTER_CONF` to a cluster
+    session (the state store provider must be set before any stream starts)."""
+    apply_session_conf(spark)
+    for key, value in CLUSTER_CONF.items():
+        spark.conf.set(key, value)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "courierflow") -> SparkSession:
     """A local session configured like a cluster session, for tests and timing."""
     builder = (
