@@ -185,6 +185,53 @@ def delivery_time_quantiles(states: DataFrame, restaurant_places: DataFrame, acc
     )
 
 
+def claim_latency(jobs: DataFrame, first: DataFrame, restaurant_places: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Dispatch service level per restaurant area and hour of creation: jobs
+    created, jobs with a winning claim (the first eligible one), and the mean,
+    approximate p50 and p90 seconds from creation to that claim.
+
+    ``first`` has one row per job (job_id, claimed_at), so the join adds no
+    rows. The percentile sketch is a partial aggregate: a hot area-hour is
+    summarised on the map side with rank error about n / accuracy."""
+    j = _with_area(jobs.select("job_id", "restaurant_id", "create_time"), restaurant_places).join(
+        first.select("job_id", "claimed_at"), "job_id", "left"
+    )
+    wait = _seconds("create_time", "claimed_at")
+    g = j.groupBy("area_id", F.date_trunc("hour", F.col("create_time")).alias("created_hour")).agg(
+        F.count(F.lit(1)).alias("n_jobs"),
+        F.count("claimed_at").alias("n_claimed"),
+        F.avg(wait).alias("avg_claim_s"),
+        F.percentile_approx(wait, [0.5, 0.9], accuracy).alias("_q"),
+    )
+    return g.select(
+        "area_id", "created_hour", "n_jobs", "n_claimed", "avg_claim_s",
+        F.col("_q")[0].cast("bigint").alias("p50_claim_s"),
+        F.col("_q")[1].cast("bigint").alias("p90_claim_s"),
+    )
+
+
+def zone_handover_flows(states: DataFrame, restaurant_places: DataFrame) -> DataFrame:
+    """Delivered jobs per (restaurant area, drop-off area, hour of delivery):
+    where couriers end up after their deliveries. ``states`` carries the
+    job's ``dropoff_area_id``; jobs whose restaurant or drop-off lies in no
+    area are left out. The distinct courier count is planned as a partial
+    aggregate on (flow, courier) before the flow total, so a hot flow is
+    combined on the map side."""
+    delivered = states.filter(
+        (F.col("status_id") == 4) & F.col("end_time").isNotNull() & F.col("dropoff_area_id").isNotNull()
+    )
+    d = _with_area(delivered, restaurant_places)
+    return d.groupBy(
+        F.col("area_id").alias("pickup_area_id"),
+        "dropoff_area_id",
+        F.date_trunc("hour", F.col("end_time")).alias("delivered_hour"),
+    ).agg(
+        F.count(F.lit(1)).alias("n_delivered"),
+        F.countDistinct("driver_id").alias("n_couriers"),
+        F.avg(_seconds("payload_collected_time", "end_time")).alias("avg_deliver_s"),
+    )
+
+
 def distinct_customers_approx(jobs: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
     """Jobs and distinct customers (phone digits) per drop-off area and day.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courierflow.operators import intake as intake_ops
+from courierflow.operators import jobs as job_ops
 from courierflow.operators import maintenance as maint_ops
 from courierflow.operators import reports as report_ops
 from courierflow.plans.catalog import END, Delivery
@@ -68,6 +69,20 @@ def delivery_time_quantiles(spark: SparkSession, root: str, as_of: datetime = EN
     return report_ops.delivery_time_quantiles(d.states(as_of), d.restaurant_places)
 
 
+def claim_latency(spark: SparkSession, root: str, as_of: datetime = END) -> DataFrame:
+    """Seconds from job creation to the winning claim per zone and hour."""
+    d = Delivery(spark, root)
+    jobs = d.job_core.filter(F.col("create_time") <= F.lit(as_of))
+    first = job_ops.first_claims(job_ops.eligible_claims(d.resolved_claims, jobs, as_of))
+    return report_ops.claim_latency(jobs, first, d.restaurant_places)
+
+
+def zone_handover_flows(spark: SparkSession, root: str, as_of: datetime = END) -> DataFrame:
+    """Delivered jobs per restaurant zone, drop-off zone and hour."""
+    d = Delivery(spark, root)
+    return report_ops.zone_handover_flows(d.states(as_of), d.restaurant_places)
+
+
 def distinct_customers_approx(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct customers per drop-off zone and day."""
     return report_ops.distinct_customers_approx(Delivery(spark, root).jobs)

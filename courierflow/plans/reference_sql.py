@@ -660,6 +660,28 @@ SELECT rp.area_id, CAST(st.create_time AS DATE) AS day, count(*)::BIGINT AS n_jo
 FROM st JOIN rest_places rp USING (restaurant_id) JOIN jobs j USING (job_id)
 WHERE rp.area_id IS NOT NULL GROUP BY 1, 2""",
 )
+ZONE_HANDOVER_FLOWS = _q(
+    states("st", END),
+    """
+SELECT rp.area_id AS pickup_area_id, j.dropoff_area_id, date_trunc('hour', st.end_time) AS delivered_hour,
+  count(*)::BIGINT AS n_delivered, count(DISTINCT st.driver_id)::BIGINT AS n_couriers,
+  avg(epoch(st.end_time) - epoch(st.payload_collected_time)) AS avg_deliver_s
+FROM st JOIN rest_places rp USING (restaurant_id) JOIN jobs j USING (job_id)
+WHERE st.status_id = 4 AND st.end_time IS NOT NULL AND rp.area_id IS NOT NULL AND j.dropoff_area_id IS NOT NULL
+GROUP BY 1, 2, 3""",
+)
+# Exact claim waits per zone and creation hour: the counts and mean of the
+# claim latency report, and the sorted waits its percentiles are ranked in.
+CLAIM_WAITS = _q(
+    states("st", END),
+    """
+SELECT rp.area_id, date_trunc('hour', j.create_time) AS created_hour, count(*)::BIGINT AS n_jobs,
+  count(f.claimed_at)::BIGINT AS n_claimed, avg(epoch(f.claimed_at) - epoch(j.create_time)) AS avg_claim_s,
+  coalesce(list_sort(list(epoch(f.claimed_at) - epoch(j.create_time)) FILTER (WHERE f.claimed_at IS NOT NULL)), []) AS waits
+FROM st_jobs j JOIN rest_places rp USING (restaurant_id) LEFT JOIN st_first f ON f.request_id = j.job_id
+WHERE rp.area_id IS NOT NULL
+GROUP BY 1, 2""",
+)
 EXPECTED_VOLUME = _q(
     """,
 onb AS (
@@ -769,6 +791,7 @@ ORACLES: dict[str, str] = {
     "courier_daily_earnings": COURIER_DAILY_EARNINGS,
     "job_lifecycle_durations": LIFECYCLE_DURATIONS,
     "daily_area_kpis": DAILY_AREA_KPIS,
+    "zone_handover_flows": ZONE_HANDOVER_FLOWS,
     "expected_volume": EXPECTED_VOLUME,
     "typed_table_scan": TABLE_COUNTS,
     "courier_sample": COURIER_SAMPLE,

@@ -63,3 +63,45 @@ def test_top_accounts_cover_heavy_and_exclude_light(spark, data_root):
         assert len(out) == 20 and emails <= set(heavy)
     assert all(exact[r.email] >= 0.005 * total for r in out)
     assert all(abs(r.n_requests - exact[r.email]) <= 0.001 * total for r in out)
+
+
+def _odd_folder(data_root):
+    for candidate in (os.path.join(data_root, "odd"), os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")):
+        if os.path.isdir(candidate):
+            return candidate
+    return None
+
+
+def _claim_latency_matches_exact_waits(spark, root):
+    from compare import duckdb_rows
+    from courierflow.plans.reference_sql import CLAIM_WAITS
+
+    got = {(r.area_id, r.created_hour): r for r in operations.claim_latency(spark, root).collect()}
+    want = duckdb_rows(root, CLAIM_WAITS)
+    assert len(got) == len(want)
+    for rec in want.itertuples(index=False):
+        key = (int(rec.area_id), rec.created_hour.to_pydatetime().replace(tzinfo=None))
+        row = got[key]
+        assert (row.n_jobs, row.n_claimed) == (rec.n_jobs, rec.n_claimed)
+        waits = [int(w) for w in rec.waits]
+        if not waits:
+            assert row.avg_claim_s is None and row.p50_claim_s is None and row.p90_claim_s is None
+            continue
+        assert math.isclose(row.avg_claim_s, rec.avg_claim_s, rel_tol=1e-9, abs_tol=1e-6)
+        n = len(waits)
+        slack = max(1, math.ceil(0.01 * n))
+        for q, v in ((0.5, row.p50_claim_s), (0.9, row.p90_claim_s)):
+            exact_rank = math.ceil(q * n)
+            ranks = [i + 1 for i, w in enumerate(waits) if w == v]
+            assert ranks and min(abs(rk - exact_rank) for rk in ranks) <= slack
+
+
+def test_claim_latency_counts_exact_and_percentiles_within_one_percent_rank(spark, data_root):
+    _claim_latency_matches_exact_waits(spark, os.path.join(data_root, "sf0.01"))
+
+
+def test_claim_latency_on_tables_with_nulls_and_repeats(spark, data_root):
+    odd = _odd_folder(data_root)
+    if odd is None:
+        return
+    _claim_latency_matches_exact_waits(spark, odd)
