@@ -3,7 +3,7 @@ service levels, daily KPIs, rankings and sketches."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -232,6 +232,66 @@ def zone_handover_flows(states: DataFrame, restaurant_places: DataFrame) -> Data
     )
 
 
+def _bit(n):
+    """2 ** n as a bigint, for a column n in 0..62."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), n.cast("int"))
+
+
+def _hour_masks(minute_from, minute_to):
+    """Per hour touched by the inclusive minute range: (hour, 60-bit mask of
+    the range's minutes within that hour)."""
+    hours = F.sequence(F.floor(minute_from / 60), F.floor(minute_to / 60))
+
+    def piece(h):
+        lo = F.greatest(minute_from, h * 60) - h * 60
+        hi = F.least(minute_to, h * 60 + 59) - h * 60
+        return F.struct(h.alias("h"), (_bit(hi + 1) - _bit(lo)).alias("m"))
+
+    return F.transform(hours, piece)
+
+
+def courier_utilisation(pings: DataFrame, states: DataFrame, as_of: datetime) -> DataFrame:
+    """Per courier and UTC day: minutes in which the courier was seen (at
+    least one usable ping), how many of them overlap a job the courier held,
+    and the busy share.
+
+    A job is held from its start to its delivery, or to ``as_of`` while it is
+    still active (2 or 3); closed jobs carry no close time and are not counted.
+    Each (courier, hour) is reduced to two 60-bit minute masks by ``bit_or``,
+    a partial aggregate: one of pinged minutes, one of held minutes. A
+    courier that pings far more than others is combined on the map side, and
+    the two sides join one row to one row on (courier, hour), so no pairs of
+    pings and jobs are formed. ``pings``: driver_id, captured of known
+    couriers with coordinates."""
+    minute = F.floor(F.unix_timestamp("captured") / 60)
+    seen = (
+        pings.filter(F.col("captured") <= F.lit(as_of))
+        .select("driver_id", minute.alias("_m"))
+        .groupBy("driver_id", F.floor(F.col("_m") / 60).alias("h"))
+        .agg(F.bit_or(_bit(F.col("_m") % 60)).alias("seen_mask"))
+    )
+    end = F.when(F.col("status_id") == 4, F.col("end_time")).otherwise(F.lit(as_of))
+    held = states.filter(
+        F.col("driver_id").isNotNull() & F.col("start_time").isNotNull() & F.col("status_id").isin(2, 3, 4)
+    ).select(
+        "driver_id",
+        F.floor(F.unix_timestamp("start_time") / 60).alias("_a"),
+        F.floor((F.unix_timestamp(end) - 1) / 60).alias("_b"),
+    ).filter(F.col("_b") >= F.col("_a"))
+    held_masks = (
+        held.select("driver_id", F.explode(_hour_masks(F.col("_a"), F.col("_b"))).alias("p"))
+        .groupBy("driver_id", F.col("p.h").alias("h"))
+        .agg(F.bit_or("p.m").alias("held_mask"))
+    )
+    j = seen.join(held_masks, ["driver_id", "h"], "left")
+    busy = F.bit_count(F.col("seen_mask").bitwiseAND(F.coalesce(F.col("held_mask"), F.lit(0).cast("bigint"))))
+    per_day = j.groupBy("driver_id", F.to_date(F.timestamp_seconds(F.col("h") * 3600)).alias("day")).agg(
+        F.sum(F.bit_count("seen_mask")).cast("bigint").alias("seen_minutes"),
+        F.sum(busy).cast("bigint").alias("busy_minutes"),
+    )
+    return per_day.withColumn("utilisation", F.col("busy_minutes") / F.col("seen_minutes"))
+
+
 def distinct_customers_approx(jobs: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
     """Jobs and distinct customers (phone digits) per drop-off area and day.
 

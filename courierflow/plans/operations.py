@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from courierflow.operators import intake as intake_ops
 from courierflow.operators import jobs as job_ops
+from courierflow.operators import locations as location_ops
 from courierflow.operators import maintenance as maint_ops
 from courierflow.operators import reports as report_ops
 from courierflow.plans.catalog import END, Delivery
@@ -83,6 +84,18 @@ def zone_handover_flows(spark: SparkSession, root: str, as_of: datetime = END) -
     return report_ops.zone_handover_flows(d.states(as_of), d.restaurant_places)
 
 
+def courier_utilisation(spark: SparkSession, root: str, as_of: datetime = END) -> DataFrame:
+    """Seen minutes, minutes on a job and the busy share per courier and day."""
+    d = Delivery(spark, root)
+    pings = (
+        d.table("courier_pings")
+        .filter(F.col("coordinates").isNotNull())
+        .join(location_ops.known_drivers(d.table("couriers")), "driver_id", "left_semi")
+        .select("driver_id", "captured")
+    )
+    return report_ops.courier_utilisation(pings, d.states(as_of), as_of)
+
+
 def distinct_customers_approx(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct customers per drop-off zone and day."""
     return report_ops.distinct_customers_approx(Delivery(spark, root).jobs)

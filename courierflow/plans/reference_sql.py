@@ -670,6 +670,29 @@ FROM st JOIN rest_places rp USING (restaurant_id) JOIN jobs j USING (job_id)
 WHERE st.status_id = 4 AND st.end_time IS NOT NULL AND rp.area_id IS NOT NULL AND j.dropoff_area_id IS NOT NULL
 GROUP BY 1, 2, 3""",
 )
+COURIER_UTILISATION = _q(
+    states("st", END) + f""",
+seen_min AS (
+  SELECT DISTINCT driver_id, floor(epoch({_utc('captured')}) / 60)::BIGINT AS m
+  FROM courier_pings
+  WHERE coordinates IS NOT NULL AND {_utc('captured')} <= {END} AND driver_id IN (SELECT driver_id FROM couriers)
+),
+held AS (
+  SELECT driver_id, floor(epoch(start_time) / 60)::BIGINT AS a,
+    floor((epoch(CASE WHEN status_id = 4 THEN end_time ELSE {END} END) - 1) / 60)::BIGINT AS b
+  FROM st WHERE driver_id IS NOT NULL AND start_time IS NOT NULL AND status_id IN (2, 3, 4)
+),
+marked AS (
+  SELECT s.driver_id, s.m,
+    EXISTS (SELECT 1 FROM held h WHERE h.driver_id = s.driver_id AND s.m BETWEEN h.a AND h.b) AS busy
+  FROM seen_min s
+)""",
+    """
+SELECT driver_id, CAST(to_timestamp(m * 60) AS DATE) AS day, count(*)::BIGINT AS seen_minutes,
+  count(*) FILTER (WHERE busy)::BIGINT AS busy_minutes,
+  (count(*) FILTER (WHERE busy))::DOUBLE / count(*) AS utilisation
+FROM marked GROUP BY 1, 2""",
+)
 # Exact claim waits per zone and creation hour: the counts and mean of the
 # claim latency report, and the sorted waits its percentiles are ranked in.
 CLAIM_WAITS = _q(
@@ -792,6 +815,7 @@ ORACLES: dict[str, str] = {
     "job_lifecycle_durations": LIFECYCLE_DURATIONS,
     "daily_area_kpis": DAILY_AREA_KPIS,
     "zone_handover_flows": ZONE_HANDOVER_FLOWS,
+    "courier_utilisation": COURIER_UTILISATION,
     "expected_volume": EXPECTED_VOLUME,
     "typed_table_scan": TABLE_COUNTS,
     "courier_sample": COURIER_SAMPLE,

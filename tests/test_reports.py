@@ -105,3 +105,41 @@ def test_claim_latency_on_tables_with_nulls_and_repeats(spark, data_root):
     if odd is None:
         return
     _claim_latency_matches_exact_waits(spark, odd)
+
+
+def test_courier_utilisation_hand_worked(spark):
+    from datetime import datetime as dt
+
+    from courierflow.operators.reports import courier_utilisation
+
+    # Made-up pings and job states for three couriers around hour and day boundaries.
+    pings = spark.createDataFrame(
+        [
+            (1, dt(2025, 1, 1, 10, 59, 30)), (1, dt(2025, 1, 1, 10, 59, 50)), (1, dt(2025, 1, 1, 11, 0, 10)),
+            (1, dt(2025, 1, 1, 11, 30, 0)), (1, dt(2025, 1, 1, 11, 59, 59)), (1, dt(2025, 1, 1, 12, 0, 30)),
+            (1, dt(2025, 1, 1, 11, 30, 0)),
+            (2, dt(2024, 12, 31, 23, 59, 0)), (2, dt(2025, 1, 1, 0, 0, 30)),
+            (3, dt(2025, 1, 1, 9, 0, 0)),
+        ],
+        "driver_id long, captured timestamp",
+    )
+    states = spark.createDataFrame(
+        [
+            (1, 4, dt(2025, 1, 1, 10, 59, 40), dt(2025, 1, 1, 11, 0, 0)),
+            (1, 2, dt(2025, 1, 1, 11, 30, 30), None),
+            (1, 5, dt(2025, 1, 1, 11, 0, 5), None),
+            (2, 4, dt(2024, 12, 31, 23, 58, 0), dt(2025, 1, 1, 0, 1, 0)),
+            (None, 3, dt(2025, 1, 1, 9, 0, 0), None),
+        ],
+        "driver_id long, status_id int, start_time timestamp, end_time timestamp",
+    )
+    got = {
+        (r.driver_id, str(r.day)): (r.seen_minutes, r.busy_minutes, r.utilisation)
+        for r in courier_utilisation(pings, states, dt(2025, 1, 1, 12, 0, 0)).collect()
+    }
+    assert got == {
+        (1, "2025-01-01"): (4, 3, 0.75),
+        (2, "2024-12-31"): (1, 1, 1.0),
+        (2, "2025-01-01"): (1, 1, 1.0),
+        (3, "2025-01-01"): (1, 0, 0.0),
+    }
