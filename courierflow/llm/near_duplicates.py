@@ -7,8 +7,8 @@ pairs by their signature distance: signatures are split into chunks, and since
 the errors of a pair spread over all chunks, one chunk holds at most
 ``CHUNK_ERRORS`` of them (pigeonhole) whenever the distance is at most
 ``GUARANTEED``. Enumerating which symbols of a chunk may be wrong turns that
-chunk into keys that both sides share. Every pair found is then compared on
-its full sets.
+chunk into keys that both sides share. Texts found that way are then compared
+on their full sets.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,9 @@ SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 #: with a probability of 0.00002.
 GUARANTEED = CHUNKS * (CHUNK_ERRORS + 1) - 1
 SYMBOL_BITS = 16
+#: Texts of a group that are compared at once, and shingles looked at together.
+BLOCK = 256
+COMPARED_SHINGLES = 8_192
 
 _FACTORS = np.random.default_rng(75).integers(1, 2**63, SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -111,30 +115,55 @@ def _chunk_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), ids], names=["key", "id"])
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for batch in hashing.slices(iter([whole]), "text_a", most=4 << 20):
-            left, at = shingle_sets(batch.column("text_a"))
-            right, to = shingle_sets(batch.column("text_b"))
-            linked = np.zeros(batch.num_rows, dtype=bool)
-            for i in range(batch.num_rows):
-                a, b = left[at[i] : at[i + 1]], right[to[i] : to[i + 1]]
-                if SIMILAR_PERCENT * max(len(a), len(b)) > 100 * min(len(a), len(b)):
-                    continue
-                both = np.sort(np.concatenate((a, b)))
-                common = int((both[1:] == both[:-1]).sum())
-                linked[i] = 100 * common >= SIMILAR_PERCENT * (len(a) + len(b) - common)
-            yield batch.select(["a", "b"]).filter(pa.array(linked))
-
-
-def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full sets are similar enough."""
-    return (
-        pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        .select("a", "b", "text_a", "text_b")
-        .mapInArrow(_similar, "a long, b long")
+def _links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between the texts of a group, compared on their full sets. A link
+    between texts that others already connect is left out. In a group dealt out
+    in blocks, only texts of different blocks are compared, or of the one."""
+    items, bounds = shingle_sets(pa.array(rows.text))
+    sizes, owner = np.diff(bounds), hashing.owners(bounds)
+    # Only shingles that several texts hold count; most are in one text alone.
+    _, at, times = np.unique(items, return_inverse=True, return_counts=True)
+    column = np.cumsum(times > 1) - 1
+    several = times[at] > 1
+    width = int(column[-1]) + 1 if len(column) else 0
+    owner, at = owner[several], column[at[several]]
+    common = np.zeros((len(rows), len(rows)), dtype=np.float32)
+    for low in range(0, width, COMPARED_SHINGLES):
+        own = (at >= low) & (at < low + COMPARED_SHINGLES)
+        holds = np.zeros((len(rows), min(COMPARED_SHINGLES, width - low)), dtype=np.float32)
+        holds[owner[own], at[own] - low] = 1
+        common += holds @ holds.T
+    linked = 100 * common >= SIMILAR_PERCENT * (sizes[:, None] + sizes[None, :] - common)
+    if rows["low"].iloc[0] != rows["high"].iloc[0]:
+        block = rows["own"].to_numpy()
+        linked &= block[:, None] != block[None, :]
+    part = np.arange(len(rows))
+    found = []
+    for i, j in zip(*np.nonzero(np.triu(linked, 1)), strict=True):
+        if part[i] != part[j]:
+            part[part == part[j]] = part[i]
+            found.append((i, j))
+    a, b = np.array(found, dtype=np.int64).reshape(-1, 2).T
+    ids = rows["id"].to_numpy()
+    return pd.DataFrame({"a": ids[a], "b": ids[b]})
+
+
+def confirmed_links(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that connect all similar texts of each group.
+
+    ``candidates`` has ``id, component``, ``texts`` has ``id, text``. A large group
+    is dealt out as pairs of blocks, so that no task gets more than two blocks
+    and no pair of texts is ever a row.
+    """
+    blocks = candidates.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = (
+        candidates.join(blocks, "component")
+        .withColumn("own", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
+        .join(texts, "id")
+        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+        .select("id", "text", "component", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
+    return dealt.groupBy("component", "low", "high").applyInPandas(_links, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -146,40 +175,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     repeated ``doc_id`` each get a row.
 
     Equal sets are one class from the start, so thousands of copies cost one
-    signature. Within a key, every class is compared with the smallest one; only
-    where that leaves several components are the pairs between them compared.
+    signature. Classes that share a key, directly or through others, form a group of
+    candidates, whose texts then meet.
     """
     signed = kept(signatures(docs), "signatures")
     classes = signed.where("n_shingles > 0").groupBy("print_a", "print_b").agg(
         F.min("doc_id").alias("id"), F.min("signature").alias("signature")
     )
     classes = kept(classes, "classes")
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("text is not null")
-
     members = classes.select("id", "signature").mapInArrow(_chunk_keys, "key long, id long")
-    several = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    shared = kept(members.join(several, "key"), "shared-keys")
-    central = shared.groupBy("id").agg(F.sum("size").alias("weight"))
-    ranked = shared.join(central, "id").select("key", "id", F.struct("weight", (-F.col("id")).alias("minus_id")).alias("rank"))
-    hubs = ranked.groupBy("key").agg((-F.max("rank")["minus_id"]).alias("hub"))
-    shared = kept(ranked.drop("rank").join(hubs, "key"), "shared-keys")
-    first = shared.where("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-    links = kept(confirmed(first, texts), "links")
-    found = kept(connected_components(links), "components")
-
-    part = shared.join(found, "id", "left").select("key", "id", "hub", F.coalesce("component", "id").alias("part"))
-    split = part.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    part = kept(part.join(split.select("key"), "key").where("id != hub"), "open-keys")
-    rest = (
-        part.select("key", F.col("id").alias("a"), F.col("part").alias("part_a"))
-        .join(part.select("key", F.col("id").alias("b"), F.col("part").alias("part_b")), "key")
-        .where("a < b and part_a != part_b")
-        .select("a", "b")
-        .distinct()
-    )
-    more = kept(confirmed(rest, texts), "links")
-    if not more.isEmpty():
-        found = kept(connected_components(links.union(more)), "components")
+    hubs = members.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
+    shared = members.join(hubs.drop("last"), "key").where("id > hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    candidates = kept(connected_components(shared), "candidates")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
+    found = kept(connected_components(kept(confirmed_links(candidates, texts), "links")), "components")
 
     grouped = classes.join(found, "id", "left").select("print_a", "print_b", F.coalesce("component", "id").alias("component_id"))
     return (
