@@ -206,12 +206,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.select(*names).withColumn("doc_id", F.col("doc_id").cast("long")).withColumn("text_key", F.xxhash64("text"))
     parts = repeated_parts(docs)
     raw = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    joined = docs.join(parts, ["doc_id", "text_key"], "left").withColumns(
+    # Measured before the join, which then moves texts only if the caller wants them.
+    whole = docs.withColumn("n_bytes", F.octet_length(raw).cast("long")).withColumn("whole_sha256", F.sha2(raw, 256))
+    joined = whole.join(parts, ["doc_id", "text_key"], "left").withColumns(
         {
-            "n_bytes": F.octet_length(raw).cast("long"),
             "n_removed": F.coalesce("n_removed", F.lit(0)),
             "n_spans": F.coalesce("n_spans", F.lit(0)),
-            "kept_sha256": F.sha2(F.coalesce("rest", raw), 256),
+            "kept_sha256": F.when(F.col("rest").isNotNull(), F.sha2("rest", 256)).otherwise(F.col("whole_sha256")),
         }
     )
     text = F.when(F.col("rest").isNotNull(), F.make_valid_utf8(F.col("rest").cast("string"))).otherwise(F.col("text"))
