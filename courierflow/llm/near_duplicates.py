@@ -159,7 +159,7 @@ def confirmed_links(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     dealt = (
         candidates.join(blocks, "component")
         .withColumn("own", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
-        .join(texts, "id")
+        .join(texts.hint("merge"), "id")  # candidates grow with the corpus
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
         .select("id", "text", "component", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
     )
@@ -186,7 +186,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     members = classes.select("id", "signature").mapInArrow(_chunk_keys, "key long, id long")
     hubs = members.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last")
     shared = members.join(hubs.drop("last"), "key").where("id > hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
-    candidates = kept(connected_components(shared), "candidates")
+    candidates = kept(connected_components(kept(shared.distinct(), "shared-keys")), "candidates")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
     found = kept(connected_components(kept(confirmed_links(candidates, texts), "links")), "components")
 
