@@ -62,9 +62,9 @@ def choose_pivots(classes: DataFrame) -> np.ndarray:
     rows = classes.select("unit").orderBy(F.xxhash64("id"), "id").limit(PIVOT_SAMPLE).collect()
     sample = [np.frombuffer(r.unit) for r in rows]
     width = max(map(len, sample), default=0)
-    points = np.array([x for x in sample if len(x) == width]).reshape(-1, width)
-    if not len(points):
-        return points
+    if not width:
+        return np.zeros((0, 0))
+    points = np.array([x for x in sample if len(x) == width])
     chosen, nearest = [0], points @ points[0]
     while len(chosen) < min(PIVOTS, len(points)):
         chosen.append(int(nearest.argmin()))

@@ -157,7 +157,7 @@ def apply_rules(docs: DataFrame, labels: DataFrame, returned: list[str] | None =
         counts, features = statistics(batch.column("text"), markers)
         failed = (counts[:, 0] < LEAST_WORDS) | (100 * counts[:, 4] > MOST_REPEATED_PERCENT * counts[:, 0])
         bad = trees.probability(features)
-        return [*counts.T.copy(), failed, bad, ~failed & (bad < 0.5)]
+        return [*counts.T.copy(), failed, bad, ~failed & (bad <= 0.5)]
 
     columns = ", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, bad_probability double, kept boolean"
     return annotate(docs, judge, columns, returned)
