@@ -202,9 +202,6 @@ def _decode(text: str) -> list[tuple]:
 
 
 def _job_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
     steps = _decode(state.get[0]) if state.exists else []
     for pdf in batches:
         for r in pdf.itertuples(index=False):
@@ -219,8 +216,6 @@ def _job_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
         first = min(claims, key=lambda s: (s[0], s[2]))
         steps = [s for s in steps if s[1] != 0] + [first]
     state.update((_encode(steps),))
-    latest = max(s[0] for s in steps)
-    state.setTimeoutTimestamp(int(latest.timestamp() * 1000) + 1)
     status, driver, start, collected, end = fold_steps(steps)
     yield pd.DataFrame(
         {
@@ -242,11 +237,10 @@ def stream_job_states(
     couriers: DataFrame,
     checkpoint: str,
     sink: str,
-    lateness: str = "3 days",
 ) -> None:
-    """Live job states from streamed claims and events. Steps arriving up to
-    ``lateness`` after their own time are applied in time order as if on
-    time: the job's state keeps its steps and refolds them."""
+    """Live job states from streamed claims and events. However late a step
+    arrives, it is applied in time order as if on time: the state store keeps
+    the few steps of every job and refolds them."""
     jobs_s = jobs.select("job_id", "create_time")
     owners = intake_ops.account_ids(couriers, "account_email", "driver_id")
     claims = (
@@ -263,12 +257,12 @@ def stream_job_states(
         source(spark, events_landing, "job_events")
         .join(jobs_s, F.col("request_id") == F.col("job_id"))
         .select("job_id", F.col("event_time").alias("t"), F.lit(1).alias("kind"), F.col("event_id").alias("id"),
-                F.when(F.col("is_override"), F.lit(job_ops.OVERRIDE)).otherwise(F.col("status_id")).alias("code"),
+                job_ops.event_code().alias("code"),
                 "driver_id")
     )
-    steps = claims.unionByName(events).withWatermark("t", lateness)
+    steps = claims.unionByName(events)
     out = steps.groupBy("job_id").applyInPandasWithState(
-        _job_step, JOB_OUT, STEP_STATE, "append", GroupStateTimeout.EventTimeTimeout
+        _job_step, JOB_OUT, STEP_STATE, "append", GroupStateTimeout.NoTimeout
     )
     _run(out.writeStream.outputMode("append").foreachBatch(_write_batch(sink)), checkpoint)
 
@@ -289,37 +283,30 @@ def read_job_states(spark: SparkSession, sink: str, jobs: DataFrame) -> DataFram
 HOUR_STATE = "first_open long, counts string"
 HOUR_OUT = "area_id long, start_hour timestamp, count_of_jobs long"
 HOUR_MS = 3_600_000
+NOTHING_EMITTED = -1
 
 
-def _closed_hours_step(delay_ms: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        area = key[0]
-        first_open, counts = (state.get[0], dict(_pairs(state.get[1]))) if state.exists else (None, {})
-        for pdf in batches:
-            for h in (pdf["start_hour"].astype("int64") // 1_000_000).tolist():
-                hour = int(h)
-                if first_open is not None and hour < first_open:
-                    continue  # its hour already closed: left to the batch merge
+def _closed_hours_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Count an area's jobs per hour and emit the hours that the watermark has
+    passed, with the empty ones between them. Only hours before the last emitted
+    one are late; until the first is emitted, rows may come in any order."""
+    first_open, counts = (state.get[0], dict(_pairs(state.get[1]))) if state.exists else (NOTHING_EMITTED, {})
+    for pdf in batches:
+        for hour in (pdf["start_hour"].astype("datetime64[ms]").astype("int64")).tolist():
+            if hour >= first_open:
                 counts[hour] = counts.get(hour, 0) + 1
-                if first_open is None:
-                    first_open = hour
-        if first_open is None:
-            return
-        watermark = state.getCurrentWatermarkMs()
-        closed_until = max(watermark - delay_ms, 0) // HOUR_MS * HOUR_MS
-        rows = []
-        last_data = max(counts) if counts else first_open
-        h = first_open
-        while h + HOUR_MS <= closed_until and h <= last_data:
-            rows.append((area, pd.Timestamp(h, unit="ms"), counts.pop(h, 0)))
-            h += HOUR_MS
-        first_open = h
-        state.update((first_open, ";".join(f"{k}:{v}" for k, v in counts.items())))
-        state.setTimeoutTimestamp(max(watermark, first_open) + HOUR_MS + delay_ms)
-        if rows:
-            yield pd.DataFrame(rows, columns=["area_id", "start_hour", "count_of_jobs"])
-
-    return step
+    closed_until = state.getCurrentWatermarkMs() // HOUR_MS * HOUR_MS
+    closed = [h for h in counts if h + HOUR_MS <= closed_until]
+    rows = []
+    if closed:
+        start = min(closed) if first_open == NOTHING_EMITTED else first_open
+        first_open = max(closed) + HOUR_MS
+        rows = [(key[0], pd.Timestamp(h, unit="ms"), counts.pop(h, 0)) for h in range(start, first_open, HOUR_MS)]
+    state.update((first_open, ";".join(f"{k}:{v}" for k, v in counts.items())))
+    if counts:
+        state.setTimeoutTimestamp(min(counts) + HOUR_MS)
+    if rows:
+        yield pd.DataFrame(rows, columns=["area_id", "start_hour", "count_of_jobs"])
 
 
 def _pairs(text: str):
@@ -348,9 +335,8 @@ def stream_closed_hours(
     hours = jobs.select(
         "area_id", F.date_trunc("hour", "pickup_time").alias("start_hour"), F.col("create_time")
     ).withWatermark("create_time", delay)
-    delay_ms = 0
     out = hours.groupBy("area_id").applyInPandasWithState(
-        _closed_hours_step(delay_ms), HOUR_OUT, HOUR_STATE, "append", GroupStateTimeout.EventTimeTimeout
+        _closed_hours_step, HOUR_OUT, HOUR_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
     _run(out.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint)
 
@@ -362,16 +348,16 @@ FORECAST_OUT = "area_id long, start_hour timestamp, predicted_value double"
 def _forecast_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     last_hour, history = (state.get[0], [float(v) for v in filter(None, state.get[1].split(";"))]) if state.exists else (None, [])
     rows = []
-    for pdf in batches:
-        pdf = pdf.sort_values("start_hour")
-        for h, c in zip((pdf["start_hour"].astype("int64") // 1_000_000).tolist(), pdf["count_of_jobs"].tolist()):
-            if last_hour is not None and h <= last_hour:
-                continue
-            history = (history + [float(c)])[-672:]
-            last_hour = int(h)
-            seasons = [history[-168 * s] for s in range(1, 5) if len(history) >= 168 * s]
-            value = sum(seasons) / len(seasons) if seasons else sum(history[-24:]) / len(history[-24:])
-            rows.append((key[0], pd.Timestamp(h + HOUR_MS, unit="ms"), max(round(value, 6), 0.0)))
+    # An area's rows come in several chunks, which are not in order of time.
+    hours = pd.concat(batches).sort_values("start_hour")
+    for h, c in zip(hours["start_hour"].astype("datetime64[ms]").astype("int64").tolist(), hours["count_of_jobs"].tolist()):
+        if last_hour is not None and h <= last_hour:
+            continue
+        history = (history + [float(c)])[-672:]
+        last_hour = int(h)
+        seasons = [history[-168 * s] for s in range(1, 5) if len(history) >= 168 * s]
+        value = sum(seasons) / len(seasons) if seasons else sum(history[-24:]) / len(history[-24:])
+        rows.append((key[0], pd.Timestamp(h + HOUR_MS, unit="ms"), max(round(value, 6), 0.0)))
     if last_hour is not None:
         state.update((last_hour, ";".join(repr(v) for v in history)))
     if rows:
