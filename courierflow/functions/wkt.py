@@ -14,9 +14,7 @@ from courierflow.functions.structs import fields
 
 # A decimal number as accepted in coordinates.
 NUMBER = r"[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
-_PAIR = rf"\s*{NUMBER}\s+{NUMBER}\s*"
-_RING = rf"\(\s*{_PAIR}(?:,{_PAIR})*\)"
-POLYGON_PATTERN = rf"(?i)^\s*POLYGON\s*\(\s*{_RING}(?:\s*,\s*{_RING})*\s*\)\s*$"
+PAIR_PATTERN = rf"^\s*({NUMBER})\s+({NUMBER})\s*$"
 POINT_PATTERN = rf"(?i)^\s*POINT\s*\(\s*({NUMBER})\s+({NUMBER})\s*\)\s*$"
 
 
@@ -34,20 +32,26 @@ def polygon_rings(wkt: Column) -> Column:
     """Rings of a polygon text as ``array<array<struct<x,y>>>``, shell first.
 
     NULL when the text is not a well-formed polygon of numeric pairs. Ring
-    closure and length are checked by :func:`rings_valid`.
+    closure and length are checked by :func:`rings_valid`. The text is cut into
+    rings and pairs first, and patterns are matched on single pairs only, so a
+    polygon may have any number of points.
     """
-    ring_texts = F.regexp_extract_all(wkt, F.lit(r"\(([^()]*)\)"), 1)
+    body = F.regexp_extract(wkt, r"(?is)^\s*POLYGON\s*\((.*)\)\s*$", 1)
+    ring_texts = F.regexp_extract_all(body, F.lit(r"\(([^()]*)\)"), 1)
+    between = F.regexp_replace(F.regexp_replace(body, r"\([^()]*\)", "()"), r"\s+", "")
+    separated = between == F.array_join(F.transform(ring_texts, lambda _: F.lit("()")), ",")
     rings = F.transform(
         ring_texts,
         lambda ring: F.transform(
-            F.split(F.trim(ring), r"\s*,\s*"),
+            F.split(ring, ","),
             lambda pair: fields(
-                x=F.split(F.trim(pair), r"\s+")[0].cast("double"),
-                y=F.split(F.trim(pair), r"\s+")[1].cast("double"),
+                x=F.regexp_extract(pair, PAIR_PATTERN, 1).try_cast("double"),
+                y=F.regexp_extract(pair, PAIR_PATTERN, 2).try_cast("double"),
             ),
         ),
     )
-    return F.when(wkt.rlike(POLYGON_PATTERN), rings)
+    numeric = F.forall(rings, lambda ring: F.forall(ring, lambda p: p["x"].isNotNull() & p["y"].isNotNull()))
+    return F.when((F.size(ring_texts) > 0) & separated & numeric, rings)
 
 
 def rings_valid(rings: Column) -> Column:

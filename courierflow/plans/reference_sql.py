@@ -9,7 +9,11 @@ compares them; the statements are not used to compute anything in Spark.
 from __future__ import annotations
 
 from courierflow.functions.geometry import ON_EDGE_EPS
-from courierflow.functions.wkt import POINT_PATTERN, POLYGON_PATTERN
+from courierflow.functions.wkt import NUMBER, POINT_PATTERN
+
+_PAIR = rf"\s*{NUMBER}\s+{NUMBER}\s*"
+_RING = rf"\(\s*{_PAIR}(?:,{_PAIR})*\)"
+POLYGON_PATTERN = rf"(?i)^\s*POLYGON\s*\(\s*{_RING}(?:\s*,\s*{_RING})*\s*\)\s*$"
 
 END = "TIMESTAMP '2025-04-28 00:00:00'"
 DISPATCH = "TIMESTAMP '2025-04-27 21:30:00'"
@@ -679,7 +683,8 @@ seen_min AS (
 ),
 held AS (
   SELECT driver_id, floor(epoch(start_time) / 60)::BIGINT AS a,
-    floor((epoch(CASE WHEN status_id = 4 THEN end_time ELSE {END} END) - 1) / 60)::BIGINT AS b
+    floor((epoch(CASE WHEN status_id = 4 THEN end_time
+      ELSE least({END}, coalesce(payload_collected_time, start_time) + INTERVAL 2 HOUR) END) - 1) / 60)::BIGINT AS b
   FROM st WHERE driver_id IS NOT NULL AND start_time IS NOT NULL AND status_id IN (2, 3, 4)
 ),
 marked AS (
