@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courierflow.functions.structs import fields
@@ -21,6 +21,14 @@ from courierflow.operators.intake import account_ids
 
 CLAIM = 0  # step code of a claim in the fold
 OVERRIDE = 9  # step code of an override event
+NO_STEP = 1  # step code of an event that changes nothing
+
+
+def event_code() -> Column:
+    """Step code of a recorded event. Only overrides and the statuses collected,
+    delivered and closed change a job, whatever other numbers events carry."""
+    status = F.col("status_id")
+    return F.when(F.col("is_override"), OVERRIDE).when(status.isin(3, 4, 5), status).otherwise(NO_STEP)
 
 
 def accepted_jobs(intake: DataFrame) -> DataFrame:
@@ -125,7 +133,7 @@ def job_steps(jobs: DataFrame, first: DataFrame, events: DataFrame, as_of: datet
     event_steps = ev.select(
         F.col("request_id").alias("job_id"), F.col("event_time").alias("t"), F.lit(1).alias("kind"),
         F.col("event_id").alias("id"),
-        F.when(F.col("is_override"), F.lit(OVERRIDE)).otherwise(F.col("status_id")).alias("code"),
+        event_code().alias("code"),
         "driver_id",
     )
     return claim_steps.unionByName(event_steps)
@@ -205,14 +213,6 @@ def state_at(snaps, moment):
     return F.get(seen, F.size(seen) - 1)
 
 
-def job_states(intake: DataFrame, claims: DataFrame, couriers: DataFrame, events: DataFrame, as_of: datetime) -> DataFrame:
-    """Current state of every job created by as_of."""
-    jobs = accepted_jobs(intake).filter(F.col("create_time") <= F.lit(as_of))
-    resolved = resolved_claims(claims, couriers)
-    first = first_claims(eligible_claims(resolved, jobs, as_of))
-    return fold_job_states(jobs, job_steps(jobs, first, events, as_of))
-
-
 def job_pricing(jobs: DataFrame, quotes: DataFrame, hourly_rate: float = 10.0) -> DataFrame:
     """Worth of each job from its latest usable travel quote:
     rate / 3600 * seconds, half up to cents. Unpriced (no usable quote, or

@@ -56,8 +56,8 @@ def incremental_load(staged: DataFrame, loaded: DataFrame, as_of: datetime) -> D
     and as_of (inclusive) that the loaded table does not already hold,
     copy for copy. Appending them and rerunning yields nothing."""
     mark = load_high_water_mark(staged, loaded).first()["mark"]
-    window = staged.filter((F.col("requested_at") <= F.lit(as_of)) & (F.col("requested_at") >= F.lit(mark)))
-    return multiset_difference(window, loaded.select(*staged.columns))
+    inside = (F.col("requested_at") <= F.lit(as_of)) & (F.col("requested_at") >= F.lit(mark))
+    return multiset_difference(staged.filter(inside), loaded.select(*staged.columns).filter(inside))
 
 
 def cascade_delete(drivers: DataFrame, delete_ids: DataFrame, states: DataFrame, positions: DataFrame) -> DataFrame:

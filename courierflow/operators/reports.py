@@ -250,13 +250,19 @@ def _hour_masks(minute_from, minute_to):
     return F.transform(hours, piece)
 
 
+#: A courier is taken to be done with a job so long after its last recorded step.
+LONGEST_STEP_HOURS = 2
+
+
 def courier_utilisation(pings: DataFrame, states: DataFrame, as_of: datetime) -> DataFrame:
     """Per courier and UTC day: minutes in which the courier was seen (at
     least one usable ping), how many of them overlap a job the courier held,
     and the busy share.
 
-    A job is held from its start to its delivery, or to ``as_of`` while it is
-    still active (2 or 3); closed jobs carry no close time and are not counted.
+    A job is held from its start to its delivery. One that is still active (2 or
+    3) counts until ``as_of``, but for no longer than ``LONGEST_STEP_HOURS`` after
+    its last step: some deliveries are never recorded. Closed jobs carry no close
+    time and are not counted.
     Each (courier, hour) is reduced to two 60-bit minute masks by ``bit_or``,
     a partial aggregate: one of pinged minutes, one of held minutes. A
     courier that pings far more than others is combined on the map side, and
@@ -270,7 +276,9 @@ def courier_utilisation(pings: DataFrame, states: DataFrame, as_of: datetime) ->
         .groupBy("driver_id", F.floor(F.col("_m") / 60).alias("h"))
         .agg(F.bit_or(_bit(F.col("_m") % 60)).alias("seen_mask"))
     )
-    end = F.when(F.col("status_id") == 4, F.col("end_time")).otherwise(F.lit(as_of))
+    last_step = F.coalesce("payload_collected_time", "start_time")
+    longest = last_step + F.make_interval(hours=F.lit(LONGEST_STEP_HOURS))
+    end = F.when(F.col("status_id") == 4, F.col("end_time")).otherwise(F.least(F.lit(as_of), longest))
     held = states.filter(
         F.col("driver_id").isNotNull() & F.col("start_time").isNotNull() & F.col("status_id").isin(2, 3, 4)
     ).select(

@@ -32,13 +32,17 @@ def new_version(base: str) -> str:
 
 
 def latest_version(spark: SparkSession, base: str) -> str | None:
-    """Path of the newest version folder under ``base``, or None."""
+    """Path of the newest finished version folder under ``base``, or None. A
+    write that was stopped leaves no success marker and is passed over."""
     if not exists(spark, base):
         return None
     hpath, fs = _fs(spark, base)
     names = [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
-    names = sorted(n for n in names if n.startswith("version="))
-    return f"{base.rstrip('/')}/{names[-1]}" if names else None
+    for name in sorted((n for n in names if n.startswith("version=")), reverse=True):
+        path = f"{base.rstrip('/')}/{name}"
+        if exists(spark, f"{path}/_SUCCESS"):
+            return path
+    return None
 
 
 def write_version(df: DataFrame, base: str, fmt: str = "parquet", **options) -> str:

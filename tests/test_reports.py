@@ -125,13 +125,15 @@ def test_courier_utilisation_hand_worked(spark):
     )
     states = spark.createDataFrame(
         [
-            (1, 4, dt(2025, 1, 1, 10, 59, 40), dt(2025, 1, 1, 11, 0, 0)),
-            (1, 2, dt(2025, 1, 1, 11, 30, 30), None),
-            (1, 5, dt(2025, 1, 1, 11, 0, 5), None),
-            (2, 4, dt(2024, 12, 31, 23, 58, 0), dt(2025, 1, 1, 0, 1, 0)),
-            (None, 3, dt(2025, 1, 1, 9, 0, 0), None),
+            (1, 4, dt(2025, 1, 1, 10, 59, 40), None, dt(2025, 1, 1, 11, 0, 0)),
+            (1, 2, dt(2025, 1, 1, 11, 30, 30), None, None),
+            (1, 5, dt(2025, 1, 1, 11, 0, 5), None, None),
+            (2, 4, dt(2024, 12, 31, 23, 58, 0), None, dt(2025, 1, 1, 0, 1, 0)),
+            (3, 2, dt(2025, 1, 1, 6, 0, 0), None, None),  # never collected: over at 8:00
+            (3, 3, dt(2025, 1, 1, 5, 0, 0), dt(2025, 1, 1, 6, 30, 0), None),
+            (None, 3, dt(2025, 1, 1, 9, 0, 0), None, None),
         ],
-        "driver_id long, status_id int, start_time timestamp, end_time timestamp",
+        "driver_id long, status_id int, start_time timestamp, payload_collected_time timestamp, end_time timestamp",
     )
     got = {
         (r.driver_id, str(r.day)): (r.seen_minutes, r.busy_minutes, r.utilisation)
