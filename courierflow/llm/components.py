@@ -22,8 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = links.where("a is not null and b is not null")
     ids = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
     edges = kept(_downwards(links), "edges")
-    before = None
-    while True:
+    while not _are_stars(edges):
         both = edges.union(edges.select("b", "a"))
         edges = _point_at_smallest(both, edges_from="a").where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b"))
         edges = kept(_downwards(edges), "edges")
@@ -32,13 +31,15 @@ def connected_components(links: DataFrame) -> DataFrame:
             _downwards(small.select(F.col("b").alias("a"), F.col("least").alias("b")).union(small.select("a", "least"))),
             "edges",
         )
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if now == before:
-            break
-        before = now
     return ids.join(edges.withColumnRenamed("a", "id"), "id", "left").select("id", F.coalesce("b", "id").alias("component"))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every id has at most one link down, to an id that has none."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("down"), F.lit(0).alias("up")).union(edges.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("id").agg(F.sum("down").alias("down"), F.sum("up").alias("up")).where("down > 1 or (down > 0 and up > 0)").isEmpty()
+
+
 def _downwards(links: DataFrame) -> DataFrame:
     """Each link once, from its larger id ``a`` to its smaller id ``b``."""
     return links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
