@@ -1,7 +1,8 @@
 import hashlib
+import re
 from collections import Counter
 
-from courierflow.llm.repeated_passages import remove_repeats
+from courierflow.llm.repeated_passages import WORDS_51, remove_repeats
 
 N = 400
 
@@ -29,3 +30,21 @@ def test_removed_bytes_equal_brute_force(documents):
 
 def test_no_documents(no_documents):
     assert remove_repeats(no_documents).count() == 0
+
+
+def test_repeated_runs_of_words_equal_brute_force(documents):
+    word = re.compile(rb"[^\x20\x09-\x0D]+")
+    texts = {r.doc_id: (r.text or "").encode() for r in documents.collect()}
+    words = {i: list(word.finditer(t)) for i, t in texts.items()}
+    runs = {i: [tuple(m[0] for m in w[k : k + 51]) for k in range(len(w) - 50)] for i, w in words.items()}
+    seen = Counter(run for found in runs.values() for run in found)
+    want = {}
+    for doc, text in texts.items():
+        gone = bytearray(len(text))
+        for k, run in enumerate(runs[doc]):
+            if seen[run] > 1:
+                a, b = words[doc][k].start(), words[doc][k + 50].end()
+                gone[a:b] = b"\1" * (b - a)
+        want[doc] = (sum(gone), hashlib.sha256(bytes(b for b, g in zip(text, gone) if not g)).hexdigest())
+    assert {r.doc_id: (r.n_removed, r.kept_sha256) for r in remove_repeats(documents, WORDS_51).collect()} == want
+    assert sum(x[0] for x in want.values()) > 5_000
