@@ -1,10 +1,12 @@
 """Dealing documents to shards of even size that keep linked documents together.
 
-Balanced label propagation: documents start in a shard given by their id. In
-each round every document asks to move to the shard that holds most of its
-neighbours, and a shard takes in what its quota allows. At the end each shard
-hands over what it has too much, unlinked documents first, so that the numbers
-of documents are at most one apart.
+Balanced label propagation: documents start in a shard given by their id, and
+ask to move to the shard that holds most of their neighbours. Copies of a text are
+all linked to one another, so they ask for the same shard and one round settles
+them. Requests are granted to whole groups, largest first, as far as a shard has
+room for its even share of documents; a refused group asks for the shard with most
+room. Only a group that fits in no shard is split, over as few shards as it needs.
+Each split fills a shard, so fewer groups are split than there are shards.
 """
 
 from __future__ import annotations
@@ -15,54 +17,65 @@ from pyspark.sql import functions as F
 from courierflow.llm.tables import kept
 
 SHARDS = 8
-ROUNDS = 3
-#: Size that a shard may reach between rounds, against an even share. What is
-#: over is made up of unlinked documents, which leave at the end.
-QUOTA = 1.5
-#: Requests are let in by steps of a hash of their group, so that groups move whole.
-STEPS = 1_000
 #: Rows that are numbered in one task.
 NUMBERED_ROWS = 40_000
 
 
-def numbered(rows: DataFrame, keys: list[str], name: str, total: int, first: str = "false") -> DataFrame:
+def numbered(rows: DataFrame, keys: list[str], name: str, total: int) -> DataFrame:
     """Number the rows of each key from 0 without gaps, in column ``name``.
 
     Rows are dealt to bins by a hash of ``doc_id``, numbered within their bin,
     and moved on by the size of the bins before it; no task holds all rows of a
-    key. Rows for which ``first`` holds get the lowest numbers.
+    key.
     """
     bins = max(16, 1 + total // NUMBERED_ROWS)
-    rows = rows.withColumn("bin", F.expr(f"pmod(xxhash64(doc_id, 7), {bins}) + if({first}, 0, {bins})"))
+    rows = rows.withColumn("bin", F.expr(f"pmod(xxhash64(doc_id, 7), {bins})"))
     before = Window.partitionBy(*keys).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy(*keys, "bin").count().select(*keys, "bin", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
     within = F.row_number().over(Window.partitionBy(*keys, "bin").orderBy("doc_id", *[c for c in rows.columns if c not in ("doc_id", "bin")]))
     return rows.withColumn("within", within).join(starts, [*keys, "bin"]).withColumn(name, F.col("start") + F.col("within") - 1).drop("bin", "within", "start")
 
 
-def _move_towards_neighbours(rows: DataFrame, total: int, shards: int) -> DataFrame:
-    """One round: rows with the shard that each is in after it."""
-    votes = rows.where("linked").groupBy("group", "shard").count()
-    wanted = votes.groupBy("group").agg(F.max(F.struct("count", (-F.col("shard")).alias("minus"))).alias("most")).select("group", (-F.col("most.minus")).alias("wish"))
-    asking = rows.join(wanted, "group", "left").withColumn("step", F.expr(f"pmod(xxhash64(group, 3), {STEPS})"))
-    loads = dict.fromkeys(range(shards), 0) | {r["shard"]: r["count"] for r in rows.groupBy("shard").count().collect()}
-    asked = asking.where("wish != shard").groupBy("wish", "step").count().orderBy("wish", "step").collect()
-    room = {k: max(0, int(QUOTA * total / shards) - n) for k, n in loads.items()}
-    share = []
-    for r in asked:  # at most STEPS rows for each shard
-        taken = min(r["count"], room[r["wish"]])
-        room[r["wish"]] -= taken
-        share.append((r["wish"], r["step"], taken / r["count"]))
-    if not share:
-        return rows
-    shares = rows.sparkSession.createDataFrame(share, "wish int, step long, share double")
-    lucky = F.expr("pmod(xxhash64(doc_id, 11), 1000000) < share * 1000000")
-    return asking.join(F.broadcast(shares), ["wish", "step"], "left").select(
-        *[c for c in rows.columns if c != "shard"], F.when((F.col("wish") != F.col("shard")) & lucky, F.col("wish")).otherwise(F.col("shard")).alias("shard")
-    )
+def granted(asking: list[tuple[int, int, int]], room: list[int]) -> tuple[list[tuple], list[tuple]]:
+    """Shards of groups that are known by their size, the shard they ask for, and
+    their number among those alike.
+
+    ``asking`` has size, shard and number of groups. Returns runs of whole groups
+    ``(copies, wish, low, high, shard)``, and parts of split ones ``(copies, wish,
+    place, low, high, shard)`` where low and high count the documents of the group.
+    """
+    room, whole, parts = list(room), [], []
+    by_size: dict[int, list[list[int]]] = {}
+    for copies, wish, n in asking:
+        by_size.setdefault(copies, []).append([wish, 0, n])
+
+    def settle(copies: int, group: list[int], shard: int) -> None:
+        wish, low, n = group
+        taken = min(n - low, room[shard] // copies)
+        if taken:
+            whole.append((copies, wish, low, low + taken, shard))
+            room[shard] -= taken * copies
+            group[1] += taken
 
+    for copies in sorted(by_size, reverse=True):
+        groups = sorted(by_size[copies])
+        for group in groups:
+            settle(copies, group, group[0])
+        for group in groups:
+            for shard in sorted(range(len(room)), key=lambda k: (-room[k], k)):
+                settle(copies, group, shard)
+            for place in range(group[1], group[2]):
+                at = 0
+                while at < copies:
+                    shard = max(range(len(room)), key=lambda k: (room[k], -k))
+                    taken = min(copies - at, room[shard])
+                    parts.append((copies, group[0], place, at, at + taken, shard))
+                    room[shard] -= taken
+                    at += taken
+    return whole, parts
 
-def balanced_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+
+def balanced_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Deal documents to shards; those with equal texts are linked.
 
     Returns per row ``doc_id, size`` (UTF-8 bytes of the text plus 1),
@@ -71,6 +84,7 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
     (always null: this law says nothing about adding shards). A null text has
     size 1 and no links. A group larger than a shard is spread over several.
     """
+    spark = docs.sparkSession
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -78,26 +92,29 @@ def balanced_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS)
         F.crc32(text.cast("binary")).alias("text_crc32"),
         F.when(F.col("text").isNotNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id", F.lit("null"))).alias("group"),
     )
-    rows = kept(rows.withColumn("shard", F.expr(f"cast(pmod(xxhash64(doc_id), {shards}) as int)")), "sizes")
-    total = rows.count()
-    several = rows.groupBy("group").count().where("count > 1").select("group", F.lit(True).alias("linked"))
-    rows = kept(rows.join(several, "group", "left").withColumn("linked", F.coalesce("linked", F.lit(False))), "shards")
-    for _ in range(rounds):
-        rows = kept(_move_towards_neighbours(rows, total, shards), "shards")
-
-    even = [total // shards + (k < total % shards) for k in range(shards)]
-    target = F.element_at(F.array(*map(F.lit, even)), F.col("shard") + 1)
-    placed = kept(numbered(rows, ["shard"], "place", total, first="linked"), "shards")
-    loads = dict.fromkeys(range(shards), 0) | {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}
-    free = [k for k in range(shards) if even[k] > loads[k]]
-    leaving = placed.where(F.col("place") >= target)
-    at, goes = 0, F.lit(None).cast("int")
-    for k in free:
-        goes = F.when((F.col("seat") >= at) & (F.col("seat") < at + even[k] - loads[k]), k).otherwise(goes)
-        at += even[k] - loads[k]
-    moved = numbered(leaving.drop("place", "shard").withColumn("all", F.lit(0)), ["all"], "seat", total).withColumn("shard", goes)
-    columns = ["doc_id", "size", "text_crc32", "group", "shard"]
-    final = kept(placed.where(F.col("place") < target).select(columns).union(moved.select(columns)), "shards")
+    rows = kept(rows, "sizes")
+    votes = rows.groupBy("group", F.expr(f"cast(pmod(xxhash64(doc_id), {shards}) as int)").alias("shard")).count()
+    groups = votes.groupBy("group").agg(F.sum("count").alias("copies"), F.max(F.struct("count", (-F.col("shard")).alias("minus"))).alias("most"))
+    groups = kept(groups.select(F.col("group").alias("doc_id"), "copies", (-F.col("most.minus")).alias("wish")), "groups")
+    # Few rows: groups of n sizes have n * n / 2 documents at least.
+    asking = [tuple(r) for r in groups.groupBy("copies", "wish").count().collect()]
+    total = sum(copies * n for copies, _, n in asking)
+    whole, parts = granted(asking, [total // shards + (k < total % shards) for k in range(shards)])
+
+    runs = spark.createDataFrame(whole, "copies long, wish int, low long, high long, goes int")
+    placed = numbered(groups, ["copies", "wish"], "place", total).alias("g").join(
+        F.broadcast(runs).alias("r"), F.expr("g.copies = r.copies and g.wish = r.wish and place >= low and place < high"), "left"
+    )
+    placed = kept(placed.select(F.col("doc_id").alias("group"), "g.copies", "g.wish", "place", F.col("goes").alias("shard")), "groups")
+    dealt = kept(rows.join(placed, "group"), "shards")
+    columns = ["doc_id", "size", "text_crc32", "shard"]
+    final = dealt.where("shard is not null").select(columns)
+    if parts:  # of fewer groups than there are shards
+        pieces = spark.createDataFrame(parts, "copies long, wish int, place long, low long, high long, shard int")
+        split = numbered(dealt.where("shard is null").drop("shard"), ["group"], "nth", total).alias("d").join(
+            F.broadcast(pieces).alias("p"), F.expr("d.copies = p.copies and d.wish = p.wish and d.place = p.place and nth >= low and nth < high")
+        )
+        final = kept(final.union(split.select(columns)), "shards")
     return numbered(final, ["shard"], "slot", total).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )

@@ -31,6 +31,18 @@ def test_shards_are_even_and_keep_copies_together(documents, no_documents):
     assert balanced_shards(no_documents).count() == 0
 
 
+@pytest.mark.parametrize("large", [0, 800])
+def test_only_groups_that_fit_in_no_shard_are_split(spark, large):
+    texts = ["large"] * large + [f"four {i // 4}" for i in range(1200 if large else 2160)] + [f"single {i}" for i in range(400 if large else 240)]
+    found = defaultdict(set)
+    rows = balanced_shards(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for r in rows:
+        found[texts[r.doc_id]].add(r.shard)
+    assert len(rows) == len(texts) and set(Counter(r.shard for r in rows).values()) == {len(texts) // 8}
+    assert len(found.pop("large", range(3))) == 3  # the fewest that hold a third of the rows
+    assert all(len(shards) == 1 for shards in found.values())
+
+
 def test_piece_ids_equal_the_sentencepiece_library(documents):
     odd = [None, "", " ", "a  b   c", "\n\n x \t", "<s> hi </s>", "漢字 😀", "▁a ▁▁b", *[r.text for r in documents.collect()]]
     tokens = PieceTokens(MODEL)
