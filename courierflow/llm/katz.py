@@ -1,19 +1,20 @@
-"""Scoring texts with a Katz back-off model of word pairs.
+"""Scoring texts with a Katz back-off model of words, pairs and triples.
 
-Counts of words and pairs are discounted by Good-Turing; what that frees is
-shared out over the words not seen after a word, by their own probability, so
-the probabilities after every word add up to 1.
+Counts are discounted by Good-Turing. What that frees after one or two words is
+shared out over the words not seen there, by their probability after one word less,
+and so on down to single words; so the probabilities after every context add up to 1.
 
 The model grows with the corpus, so no task ever holds it. Documents are dealt to
-blocks and the hashes of words and pairs to parts. A block sends each part the
-different hashes that it met, with their counts, in one row; the part adds up the
-counts of all blocks, which is the stored table of the model, and tells each block
-the totals it asked about. What a frequent word costs is one entry per block.
+blocks and the hashes of n-grams to parts. A block sends each part the different
+hashes that it met, with their counts, in one row; the part adds up the counts of
+all blocks, which is the stored table of the model, and tells each block the totals
+it asked about. What contexts leave free is summed up the same way, shortest
+contexts first. What a frequent word costs is one entry per block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,8 @@ DISCOUNTED = 5
 #: Stands for the end of a text, and for what comes before its first word.
 END = np.uint64(0x5DEECE66D1CE4E5B)
 
-_TABLES = ("word", "pair")
+#: Words in the longest n-grams.
+ORDER = 3
 
 
 def _packed(docs: DataFrame, blocks: int) -> DataFrame:
@@ -55,7 +57,9 @@ def _packed(docs: DataFrame, blocks: int) -> DataFrame:
 
 
 class Block:
-    """The tokens of a block: which different word each is, and which pair it ends."""
+    """The tokens of a block: which different n-gram of each length each one ends.
+
+    The first word of a text follows the end mark; n-grams reach back no further."""
 
     def __init__(self, rows: pd.DataFrame):
         tables = [pa.ipc.open_stream(x).read_all() for x in sorted(rows.documents)]
@@ -63,41 +67,56 @@ class Block:
         tokens, bounds = hashing.word_hashes(self.documents["text"])
         tokens = np.insert(tokens, bounds[1:], END)
         self.bounds = bounds + np.arange(len(bounds))
-        before = np.concatenate(([END], tokens[:-1]))
         trained = np.repeat(~self.documents["held_out"].to_numpy(), np.diff(self.bounds))
-        self.hashes, self.at, self.counts = {}, {}, {}
-        for name, values in (("word", tokens), ("pair", hashing.combine(before, tokens))):
-            self.hashes[name], first, self.at[name] = np.unique(values, return_index=True, return_inverse=True)
-            self.counts[name] = np.bincount(self.at[name], weights=trained, minlength=len(first)).astype(np.int64)
-            self.first = first  # of each pair, at last
-        self.before = np.concatenate((self.at["word"][-1:], self.at["word"][:-1]))
+        nth = np.arange(len(tokens)) - np.repeat(self.bounds[:-1], np.diff(self.bounds))
+        self.hashes, self.at, self.ends, self.first, self.counts = {}, {}, {}, {}, {}
+        values = tokens
+        for n in range(1, ORDER + 1):
+            if n > 1:
+                values = hashing.combine(np.roll(values, 1), tokens)
+            ends = self.ends[n] = np.flatnonzero(nth >= n - 2)
+            self.hashes[n], first, at = np.unique(values[ends], return_index=True, return_inverse=True)
+            self.first[n] = ends[first]
+            self.at[n] = np.full(len(tokens), -1)
+            self.at[n][ends] = at
+            self.counts[n] = np.bincount(at, weights=trained[ends], minlength=len(first)).astype(np.int64)
+
+
+def _squeezed(values: np.ndarray) -> bytes:
+    """64-bit values, compressed by the place of their bytes."""
+    return len(values).to_bytes(8, "little") + pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unsqueezed(data: bytes, kind: type) -> np.ndarray:
+    n = int.from_bytes(data[:8], "little")
+    raw = pa.decompress(data[8:], 8 * n, "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, dtype=np.uint8).reshape(8, n).T).view(kind).ravel()
 
 
 def _by_part(block: int, table: str, parts: int, hashes: np.ndarray, *values: np.ndarray) -> list[tuple]:
     """Rows that carry sorted hashes and their values to the parts they fall in."""
     part = (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
     cuts = np.concatenate(([0], np.flatnonzero(np.diff(part)) + 1, [len(part)]))
-    return [(block, int(part[a]), table, hashes[a:b].tobytes(), *(v[a:b].tobytes() for v in values)) for a, b in zip(cuts, cuts[1:], strict=False) if a < b]
+    return [(block, int(part[a]), table, _squeezed(np.diff(hashes[a:b], prepend=np.uint64(0))), *(_squeezed(v[a:b]) for v in values)) for a, b in zip(cuts, cuts[1:], strict=False) if a < b]
 
 
-def _added_up(rows: pd.DataFrame, column: str, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Different hashes of all rows, their summed values, where each first
-    occurs, and which of them each entry is."""
-    hashes = np.concatenate([np.frombuffer(x, dtype=np.uint64) for x in rows.hashes])
-    values = np.concatenate([np.frombuffer(x, dtype=kind) for x in rows[column]])
-    different, first, at = np.unique(hashes, return_index=True, return_inverse=True)
-    return different, np.bincount(at, weights=values, minlength=len(different)), first, at
+def _different(rows: pd.DataFrame) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """How many different hashes all rows have, where each first occurs, which of
+    them each entry is, and where the entries of each row but the last end."""
+    sent = [np.cumsum(_unsqueezed(x, np.uint64), dtype=np.uint64) for x in rows.hashes]
+    different, first, at = np.unique(np.concatenate(sent), return_index=True, return_inverse=True)
+    return len(different), first, at, np.cumsum([len(x) for x in sent])[:-1]
 
 
 def _total_counts(rows: pd.DataFrame) -> pd.DataFrame:
-    """Add up one part of a count table. Each pair has one owner among the blocks."""
+    """Add up one part of a count table. Each n-gram has one owner among the blocks."""
     rows = rows.sort_values("block")
-    _, total, first, at = _added_up(rows, "counts", np.int64)
-    total = total.astype(np.int64)
+    size, first, at, ends = _different(rows)
+    counts = np.concatenate([_unsqueezed(x, np.int64) for x in rows.counts])
+    total = np.bincount(at, weights=counts, minlength=size).astype(np.int64)
     own = np.zeros(len(at), dtype=np.int64)
     own[first] = 1
-    ends = np.cumsum([len(x) // 8 for x in rows.hashes])[:-1]
-    answers = [x.tobytes() for x in np.split(2 * total[at] + own, ends)]
+    answers = [_squeezed(x) for x in np.split(2 * total[at] + own, ends)]
     seen = np.bincount(np.minimum(total, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
     stats = [int(total.sum()), int((total > 0).sum()), *seen[1 : DISCOUNTED + 2].tolist()]
     return pd.DataFrame(
@@ -105,6 +124,15 @@ def _total_counts(rows: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def _total_contexts(rows: pd.DataFrame) -> pd.DataFrame:
+    """Add up one part of the sums over what follows each context."""
+    rows = rows.sort_values("block")
+    size, _, at, ends = _different(rows)
+    sums = [np.bincount(at, np.concatenate([_unsqueezed(x, np.float64) for x in rows[c]]), size)[at] for c in ("counted", "covered")]
+    answers = [_squeezed(np.concatenate(x)) for x in zip(*(np.split(x, ends) for x in sums), strict=True)]
+    return pd.DataFrame({"block": rows.block, "part": rows.part, "name": rows["name"], "answers": answers})
+
+
 def good_turing(seen: list[int]) -> np.ndarray:
     """Factor for counts 0, 1, ... up to DISCOUNTED and above, from the numbers
     of entries counted once, twice, and so on. Where these are too irregular to
@@ -118,42 +146,55 @@ def good_turing(seen: list[int]) -> np.ndarray:
 
 
 class Katz:
-    """Probabilities of a block's tokens, from the totals of its words and pairs."""
-
-    def __init__(self, block: Block, answers: pd.DataFrame, stats: dict[str, list[int]]):
-        self.block = block
-        totals = {}
-        for name in _TABLES:
-            rows = answers[answers["name"] == name].sort_values("part")
-            totals[name] = np.concatenate([np.frombuffer(x, dtype=np.int64) for x in rows.answers])
-        self.words, self.pairs, self.owned = totals["word"] >> 1, totals["pair"] >> 1, totals["pair"] & 1 > 0
-        self.n, seen = stats["word"][0], stats["word"][2:]
+    """Probability ``p`` of each token of a block after up to ``length - 1`` words,
+    from the totals of its n-grams and of the contexts shorter than ``length``."""
+
+    def __init__(self, block: Block, answers: pd.DataFrame, stats: dict[str, list[int]], length: int):
+        self.block, self.length = block, length
+        told = {name: rows.sort_values("part").answers for name, rows in answers.groupby("name")}
+        self.totals, self.owned, self.discounted = {}, {}, {}
+        for n in range(1, ORDER + 1):
+            both = np.concatenate([np.zeros(0, dtype=np.int64), *(_unsqueezed(x, np.int64) for x in told.get(f"{n}", []))])
+            self.totals[n], self.owned[n] = both >> 1, both & 1 > 0
+            factor = good_turing(stats[f"{n}"][2:]) if f"{n}" in stats else np.ones(DISCOUNTED + 2)
+            self.discounted[n] = factor[np.minimum(self.totals[n], DISCOUNTED + 1)] * self.totals[n]
+        self.n, seen = stats["1"][0], stats["1"][2:]
         factor = good_turing(seen)
         taken = sum((1 - factor[r]) * r * seen[r - 1] for r in range(1, DISCOUNTED + 1))
-        self.unseen = max(taken, 0.5) / (self.n + 1)  # probability of all words not met in training
-        discounted = factor[np.minimum(self.words, DISCOUNTED + 1)] * self.words
-        self.word = np.where(self.words > 0, discounted / max(self.n - taken, 1) * (1 - self.unseen), self.unseen)
-        self.pair = good_turing(stats["pair"][2:])[np.minimum(self.pairs, DISCOUNTED + 1)] * self.pairs
-
-    def context_sums(self) -> tuple[np.ndarray, np.ndarray]:
-        """For each word of the block, over the pairs that the block owns and it
-        begins: their discounted counts, and their second words' probability."""
-        own = np.flatnonzero(self.owned & (self.pairs > 0))
-        place = self.block.first[own]
-        before, word = self.block.before[place], self.block.at["word"][place]
-        size = len(self.words)
-        return np.bincount(before, self.pair[own], size), np.bincount(before, self.word[word], size)
-
-    def log10(self, counted: np.ndarray, covered: np.ndarray) -> np.ndarray:
-        """Log probability of each token after the one before it. ``counted`` and
+        unseen = max(taken, 0.5) / (self.n + 1)  # probability of all words not met in training
+        word = np.where(self.totals[1] > 0, self.discounted[1] / max(self.n - taken, 1) * (1 - unseen), unseen)
+        self.p = word[block.at[1]]
+        for n in range(1, length):
+            sums = [_unsqueezed(x, np.float64).reshape(2, -1) for x in told.get(f"after {n}", [])]
+            self._look_back(n, *np.concatenate([np.zeros((2, 0)), *sums], axis=1))
+
+    def contexts(self, n: int) -> np.ndarray:
+        """The n-grams of the block that training met, which is all that can matter as contexts."""
+        return np.flatnonzero(self.totals[n] > 0)
+
+    def context_sums(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes of the contexts of ``length`` words and, over the longer n-grams
+        that the block owns and they begin: the discounted counts, and the
+        probability that the last words have after one word less."""
+        n, block = self.length, self.block
+        own = np.flatnonzero(self.owned[n + 1] & (self.totals[n + 1] > 0))
+        place = block.first[n + 1][own]
+        before, size, asked = block.at[n][place - 1], len(self.totals[n]), self.contexts(n)
+        counted, covered = np.bincount(before, self.discounted[n + 1][own], size), np.bincount(before, self.p[place], size)
+        return block.hashes[n][asked], counted[asked], covered[asked]
+
+    def _look_back(self, n: int, counted: np.ndarray, covered: np.ndarray) -> None:
+        """Make ``p`` depend on ``n`` words before each token. ``counted`` and
         ``covered`` are the sums above over all blocks."""
-        context = np.maximum(self.words, 1)
+        asked, size = self.contexts(n), len(self.totals[n])
+        context = self.totals[n][asked]
         free = np.maximum(1 - counted / context, 1 / (context + 1))
-        scale = np.where(counted > 0, (1 - free) / np.maximum(counted, 1e-300), 0)
-        back_off = np.where(self.words > 0, free / np.maximum(1 - covered, 1e-12), 1)
-        pair, before = self.block.at["pair"], self.block.before
-        seen = self.pairs[pair] > 0
-        return np.log10(np.where(seen, self.pair[pair] * scale[before], back_off[before] * self.word[self.block.at["word"]]))
+        scale, back_off = np.zeros(size), np.ones(size)
+        scale[asked] = np.where(counted > 0, (1 - free) / np.maximum(counted, 1e-300), 0)
+        back_off[asked] = np.where(counted > 0, free / np.maximum(1 - covered, 1e-12), 1)
+        ends = self.block.ends[n + 1]
+        gram, before = self.block.at[n + 1][ends], self.block.at[n][ends - 1]
+        self.p[ends] = np.where(self.totals[n + 1][gram] > 0, self.discounted[n + 1][gram] * scale[before], back_off[before] * self.p[ends])
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -170,7 +211,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         block = Block(rows)
-        out = [r for name in _TABLES for r in _by_part(key[0], name, blocks, block.hashes[name], block.counts[name])]
+        out = [r for n in block.hashes for r in _by_part(key[0], f"{n}", blocks, block.hashes[n], block.counts[n])]
         return pd.DataFrame(out, columns=["block", "part", "name", "hashes", "counts"])
 
     counts = packed.groupBy("block").applyInPandas(count, "block long, part long, name string, hashes binary, counts binary")
@@ -181,23 +222,17 @@ def score_texts(docs: DataFrame) -> DataFrame:
     sums = tables.where("stats is not null").groupBy("name").agg(*[F.sum(F.col("stats")[i]).alias(str(i)) for i in columns]).collect()
     stats = {r["name"]: [r[str(i)] for i in columns] for r in sums}
 
-    def contexts(key: tuple, rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        model = Katz(Block(rows), answers, stats)
-        out = _by_part(key[0], "context", blocks, model.block.hashes["word"], *model.context_sums())
-        return pd.DataFrame(out, columns=["block", "part", "name", "hashes", "counted", "covered"])
+    def contexts(length: int) -> Callable[[tuple, pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+        def ask(key: tuple, rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+            out = _by_part(key[0], f"after {length}", blocks, *Katz(Block(rows), answers, stats, length).context_sums())
+            return pd.DataFrame(out, columns=["block", "part", "name", "hashes", "counted", "covered"])
 
-    def total_contexts(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("block")
-        ends = np.cumsum([len(x) // 8 for x in rows.hashes])[:-1]
-        counted, covered = (np.split(total[at], ends) for _, total, _, at in (_added_up(rows, c, np.float64) for c in ("counted", "covered")))
-        answers = [a.tobytes() + b.tobytes() for a, b in zip(counted, covered, strict=True)]
-        return pd.DataFrame({"block": rows.block, "part": rows.part, "name": rows["name"], "answers": answers})
+        return ask
 
     def score(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        model = Katz(Block(rows), answers, stats)
-        sums = [np.frombuffer(x).reshape(2, -1) for x in answers[answers["name"] == "context"].sort_values("part").answers]
-        block, known = model.block, model.words[model.block.at["word"]]
-        base = np.log10((known + 1) / (model.n + stats["word"][1] + 1))
+        model = Katz(Block(rows), answers, stats, ORDER)
+        block, known = model.block, model.totals[1][model.block.at[1]]
+        base = np.log10((known + 1) / (model.n + stats["1"][1] + 1))
         starts = block.bounds[:-1]
         return pd.DataFrame(
             {
@@ -207,15 +242,17 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 "n_known": np.add.reduceat((known > 0).astype(np.int64), starts),
                 "train_tokens": model.n,
                 "base_score": np.add.reduceat(base, starts),
-                "score": np.add.reduceat(model.log10(*np.concatenate(sums, axis=1)), starts),
+                "score": np.add.reduceat(np.log10(model.p), starts),
             }
         )
 
     answers = tables.select("block", "part", "name", "answers")
-    asked = packed.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
-        contexts, "block long, part long, name string, hashes binary, counted binary, covered binary"
-    )
-    told = asked.groupBy("part").applyInPandas(total_contexts, answers.schema)
-    return packed.groupBy("block").cogroup(answers.union(told).groupBy("block")).applyInPandas(
+    for n in range(1, ORDER):
+        asked = packed.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
+            contexts(n), "block long, part long, name string, hashes binary, counted binary, covered binary"
+        )
+        told = asked.groupBy("part").applyInPandas(_total_contexts, answers.schema)
+        answers = answers.union(kept(told, "contexts") if n + 1 < ORDER else told)
+    return packed.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )

@@ -28,10 +28,11 @@ def test_counts_and_scores(documents, monkeypatch):
         assert g.score < 0
 
 
-def test_probabilities_after_each_word_add_up_to_one():
-    trained = ["a b a b a c", "a b", "c c d a b", "b a b e"] * 3 + ["f a g", "h"]
+def test_probabilities_after_each_context_add_up_to_one():
+    trained = ["a b a b a c", "a b", "c c d a b", "b a b e"] * 3 + ["f a g", "h", ""]
     words = [*"abcdefgh", "never"]
-    asked = [f"{h} {w}" for h in words for w in words]
+    contexts = [[h] for h in words] + [[g, h] for g in words for h in words]
+    asked = [" ".join([*c, *w]) for c in contexts for w in [*words, ""]]  # the last has the end there
     texts = trained + asked
     table = pa.table({"doc_id": range(len(texts)), "held_out": [i >= len(trained) for i in range(len(texts))], "text": texts})
     sink = pa.BufferOutputStream()
@@ -39,16 +40,21 @@ def test_probabilities_after_each_word_add_up_to_one():
         writer.write_table(table)
     block = katz.Block(pd.DataFrame({"documents": [sink.getvalue().to_pybytes()]}))
     answers, stats = [], {}
-    for name in ("word", "pair"):
-        rows = pd.DataFrame(katz._by_part(0, name, 1, block.hashes[name], block.counts[name]), columns=["block", "part", "name", "hashes", "counts"])
+    for n in block.hashes:
+        rows = pd.DataFrame(katz._by_part(0, f"{n}", 1, block.hashes[n], block.counts[n]), columns=["block", "part", "name", "hashes", "counts"])
         answers.append(katz._total_counts(rows))
-        stats[name] = answers[-1]["stats"][0]
-    model = katz.Katz(block, pd.concat(answers), stats)
-    p = 10 ** model.log10(*model.context_sums())
-    for i in range(len(words)):  # the second word of each asked text, and the end after the first word
-        seconds = [p[block.bounds[len(trained) + i * len(words) + j] + 1] for j in range(len(words))]
-        end = p[block.bounds[len(trained) + i] + 2]  # after word i, in the text that ends with it
-        assert np.isclose(sum(seconds) + end, 1, atol=1e-9)
+        stats[f"{n}"] = answers[-1]["stats"][0]
+    for n in range(1, katz.ORDER):
+        rows = katz._by_part(0, f"after {n}", 1, *katz.Katz(block, pd.concat(answers), stats, n).context_sums())
+        answers.append(katz._total_contexts(pd.DataFrame(rows, columns=["block", "part", "name", "hashes", "counted", "covered"])))
+    p = katz.Katz(block, pd.concat(answers), stats, katz.ORDER).p
+    starts = block.bounds[len(trained) :]
+    each = len(words) + 1
+    for i, context in enumerate(contexts):
+        after = [p[starts[i * each + j] + len(context)] for j in range(each)]
+        assert np.isclose(sum(after), 1, atol=1e-9)
+    b_after = {" ".join(c): p[starts[i * each + 1] + len(c)] for i, c in enumerate(contexts)}
+    assert b_after["b a"] != b_after["d a"]  # the word before the last counts
 
 
 def test_no_documents(no_documents):
