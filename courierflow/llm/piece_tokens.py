@@ -4,7 +4,7 @@ The model file is parsed and its normaliser, white-space marker, scores and byte
 fallback are rebuilt as a tokenizers model. No piece has a letter before a
 marker, so each run of blanks with what follows it is encoded on its own, and
 each distinct one only once. Every one of them is also given to the
-SentencePiece library, whose ids count should the two ever differ.
+SentencePiece library, and texts for which the two differ are marked.
 """
 
 from __future__ import annotations
@@ -85,6 +85,7 @@ class PieceTokens(WordTokens):
         if spec.remove_extra_whitespaces or not spec.add_dummy_prefix or any(MARKER in p.piece.lstrip(MARKER) for p in model.pieces):
             raise ValueError("the model must keep white space, add a leading blank, and have markers only at the start of pieces")
         self.reference = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.differing = np.zeros(0, dtype=np.uint64)
         spoken = [
             bytes([int(p.piece[3:5], 16)]) if p.type == _BYTE else p.piece.replace(MARKER, " ").encode() if p.type in (_NORMAL, _USER_DEFINED) else b""
             for p in model.pieces
@@ -109,7 +110,20 @@ class PieceTokens(WordTokens):
         found = super()._encode_words(words)
         known = self.reference.encode([w[1:] for w in words], num_threads=1)
         # A lone blank is the end of a text with blanks there; it has no text of its own.
-        return [ours if word == " " else theirs for word, ours, theirs in zip(words, found, known, strict=True)]
+        other = [word for word, ours, theirs in zip(words, found, known, strict=True) if word != " " and list(ours) != theirs]
+        if other:
+            data, bounds = hashing.text_bytes(pa.array(other))
+            self.differing = np.union1d(self.differing, hashing.range_hashes(data, bounds[:-1], bounds[1:]))
+        return found
+
+    def equal_to_library(self, column: pa.Array) -> np.ndarray:
+        """Whether the library gives the same ids, for texts that were encoded."""
+        if not len(self.differing):
+            return np.ones(len(column), dtype=bool)
+        data, offsets, starts, ends = self._split(column)
+        other = np.isin(hashing.range_hashes(data, starts, ends), self.differing)
+        before = np.concatenate(([0], np.cumsum(other)))[np.searchsorted(starts, offsets)]
+        return np.diff(before) == 0
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """UTF-8 bytes of all texts and their bounds, with the leading blank."""
@@ -120,7 +134,8 @@ class PieceTokens(WordTokens):
 
 def encode_pieces(docs: DataFrame, model: str, returned: list[str] | None = None) -> DataFrame:
     """Encode whole texts; adds ``n_tokens``, ``ids`` as little-endian 32-bit
-    numbers, ``ids_crc32`` and ``round_trip`` (decoding gives the text back).
+    numbers, ``ids_crc32``, ``round_trip`` (decoding gives the text back) and
+    ``parity`` (the SentencePiece library gives the same ids).
     A null or empty text has no ids."""
 
     def encode(batch: pa.RecordBatch) -> list:
@@ -134,6 +149,6 @@ def encode_pieces(docs: DataFrame, model: str, returned: list[str] | None = None
             same = np.array([np.array_equal(data[a:b], back[c:d]) for a, b, c, d in zip(at, at[1:], to, to[1:], strict=False)])
         raw = [ids[a:b].astype("<u4").tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         crc = np.array([zlib.crc32(x) for x in raw], dtype=np.int64)
-        return [np.diff(bounds), pa.array(raw, type=pa.binary()), crc, same]
+        return [np.diff(bounds), pa.array(raw, type=pa.binary()), crc, same, tokens.equal_to_library(batch.column("text"))]
 
-    return annotate(docs, encode, "n_tokens long, ids binary, ids_crc32 long, round_trip boolean", returned)
+    return annotate(docs, encode, "n_tokens long, ids binary, ids_crc32 long, round_trip boolean, parity boolean", returned)

@@ -72,8 +72,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
-    """Number and checksum of every document's SentencePiece ids."""
-    return encode_pieces(read(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"), ["doc_id"]).drop("ids")
+    """Every document's SentencePiece ids, with their number and checksum."""
+    return encode_pieces(read(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"), ["doc_id"])
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:

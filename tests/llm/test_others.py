@@ -51,7 +51,22 @@ def test_piece_ids_equal_the_sentencepiece_library(documents):
     assert ours == library.encode(["never", " twice", "漢字", "é\n"])
     ids, bounds = tokens.encode(pa.array(odd))
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == library.encode([t or "" for t in odd])
-    assert all(r.round_trip for r in encode_pieces(documents, MODEL).collect())
+    assert all(r.round_trip and r.parity for r in encode_pieces(documents, MODEL).collect())
+
+
+def test_ids_that_differ_from_the_library_are_reported():
+    tokens = PieceTokens(MODEL)
+    library = tokens.reference
+
+    class Other:  # made up: a library that knows another id for one word
+        def encode(self, words, num_threads):
+            return [[7] if w == "never" else ids for w, ids in zip(words, library.encode(words))]
+
+    tokens.reference = Other()
+    texts = pa.array(["now or never", None, "now", "", "never"])
+    ids, bounds = tokens.encode(texts)
+    assert ids[bounds[4] :].tolist() == library.encode("never")
+    assert tokens.equal_to_library(texts).tolist() == [False, True, True, True, False]
 
 
 def test_each_participant_is_the_assistant_once(spark):
