@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courierflow.llm.centroid_clusters import cluster_vectors
 from courierflow.llm.embedding_neighbours import near_duplicate_vectors
 from courierflow.llm.katz import score_texts
 from courierflow.llm.near_duplicates import near_duplicate_groups
@@ -20,9 +21,11 @@ from courierflow.llm.perspectives import rotate_perspectives
 from courierflow.llm.piece_tokens import encode_pieces
 from courierflow.llm.quality_classifier import classify_quality
 from courierflow.llm.quality_rules import apply_rules
+from courierflow.llm.repeated_lines import drop_repeated_lines
 from courierflow.llm.repeated_passages import remove_repeats
 from courierflow.llm.sharding import balanced_shards
 from courierflow.llm.tables import read
+from courierflow.llm.whitening import whiten
 
 
 def tokenizer_file(name: str) -> str:
@@ -79,3 +82,24 @@ def piece_encodings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors of one label that point nearly the same way."""
     return near_duplicate_vectors(read(spark, folder, "embeddings"))
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without lines that five documents hold."""
+    found = drop_repeated_lines(read(spark, folder, "documents"), ["doc_id"])
+    return found.select("doc_id", "n_lines", "n_dropped", "kept_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's uncorrelated components of unit variance, one row for each."""
+    found = whiten(read(spark, folder, "embeddings").select("vec_id", "embedding"))
+    pairs = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "pair")
+    return found.select("vec_id", "n", "deviation", "identity_error", pairs).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "pair.whitened", "pair.explained", "identity_error"
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster of every vector, its distance from the centroid and the totals."""
+    found = cluster_vectors(read(spark, folder, "embeddings").select("vec_id", "embedding"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

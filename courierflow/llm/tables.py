@@ -22,10 +22,32 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def kept(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder under the shared checkpoint folder and read
     it back: its lineage ends there, and lost executors recompute nothing."""
+    return _written(df, name)[0]
+
+
+def _written(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+class Rounds:
+    """The table of a job that goes over its rows again and again. Each round's rows
+    are written before those of the round before are removed, so a lost executor
+    recomputes one round at most and only two rounds are stored at a time."""
+
+    def __init__(self, rows: DataFrame, name: str):
+        self.name = name
+        self.rows, self._path = _written(rows, name)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        old = self._path
+        self.rows, self._path = _written(rows, self.name)
+        context = rows.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(old)
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+        return self.rows
 
 
 def text_megabytes(docs: DataFrame, column: str = "text") -> int:
