@@ -34,12 +34,16 @@ def hourly_counts(jobs_area: DataFrame) -> DataFrame:
     )
 
 
-def fill_hour_gaps(counts: DataFrame) -> DataFrame:
+def fill_hour_gaps(counts: DataFrame, until: datetime | None = None) -> DataFrame:
     """Add zero rows for the empty hours between each area's first and last
-    hour. Input must hold at most one row per area-hour."""
+    hour, and on to the last full hour before ``until`` if it is given. Input
+    must hold at most one row per area-hour."""
     w = Window.partitionBy("area_id").orderBy("start_hour")
     nxt = F.lead("start_hour").over(w)
-    stepped = counts.withColumn("_last", F.coalesce(nxt - _hour(), F.col("start_hour")))
+    end = F.col("start_hour")
+    if until is not None:
+        end = F.greatest(end, F.date_trunc("hour", F.lit(until)) - _hour())
+    stepped = counts.withColumn("_last", F.coalesce(nxt - _hour(), end))
     exploded = stepped.select(
         "area_id",
         "start_hour",
@@ -61,6 +65,18 @@ def hourly_demand(jobs_area: DataFrame) -> DataFrame:
     return fill_hour_gaps(hourly_counts(jobs_area))
 
 
+def add_counts(stored: DataFrame, counts: DataFrame) -> DataFrame:
+    """Sum of two tables of hourly counts, without filling gaps."""
+    both = stored.select("area_id", "start_hour", "count_of_jobs").unionByName(counts)
+    return both.groupBy("area_id", "start_hour").agg(F.sum("count_of_jobs").cast("bigint").alias("count_of_jobs"))
+
+
+def closed_series(counts: DataFrame, as_of: datetime) -> DataFrame:
+    """Gap-free series of the hours that have closed by ``as_of``. Areas without
+    recent jobs go on with zeros."""
+    return fill_hour_gaps(counts.filter(F.col("start_hour") < F.date_trunc("hour", F.lit(as_of))), as_of)
+
+
 def arealess_jobs(jobs_area: DataFrame) -> DataFrame:
     """Jobs left out of the series because their restaurant has no area."""
     return jobs_area.filter(F.col("area_id").isNull()).select("job_id", "restaurant_id", "pickup_time")
@@ -69,14 +85,7 @@ def arealess_jobs(jobs_area: DataFrame) -> DataFrame:
 def merge_hourly_demand(stored: DataFrame, batch_jobs_area: DataFrame) -> DataFrame:
     """Add a batch of jobs to a stored series: old hours are incremented, new
     hours (however early or late) are added, and gaps are refilled."""
-    batch = hourly_counts(batch_jobs_area)
-    merged = (
-        stored.select("area_id", "start_hour", "count_of_jobs")
-        .unionByName(batch)
-        .groupBy("area_id", "start_hour")
-        .agg(F.sum("count_of_jobs").cast("bigint").alias("count_of_jobs"))
-    )
-    return fill_hour_gaps(merged)
+    return fill_hour_gaps(add_counts(stored, hourly_counts(batch_jobs_area)))
 
 
 def last_demand_hour(series: DataFrame) -> DataFrame:

@@ -24,9 +24,9 @@ def restaurant_places(restaurants: DataFrame, index: AreaIndex) -> DataFrame:
     return index.place(r)
 
 
-def dropoff_places(requests: DataFrame, index: AreaIndex) -> DataFrame:
+def dropoff_places(requests: DataFrame, index: AreaIndex, distinct: bool = True) -> DataFrame:
     """Every distinct request with its drop-off point and area."""
-    r = with_point(requests.dropDuplicates(["request_id"]), "map_point_wkt")
+    r = with_point(requests.dropDuplicates(["request_id"]) if distinct else requests, "map_point_wkt")
     return index.place(r)
 
 
@@ -62,8 +62,9 @@ def account_resolution(requests: DataFrame, claims: DataFrame, restaurants: Data
     return parts[0].unionByName(parts[1])
 
 
-def request_intake(requests: DataFrame, restaurants: DataFrame, index: AreaIndex) -> DataFrame:
-    """Validate each distinct request and derive its pending job.
+def request_intake(requests: DataFrame, restaurants: DataFrame, index: AreaIndex, distinct: bool = True) -> DataFrame:
+    """Validate each distinct request and derive its pending job. With ``distinct``
+    off, retries are left in, for streams that recognise them by other means.
 
     The first failing rule names the reject: unknown_account,
     ambiguous_account, bad_point, negative_lead, missing_payment. Accepted
@@ -73,7 +74,7 @@ def request_intake(requests: DataFrame, restaurants: DataFrame, index: AreaIndex
     owners = account_ids(restaurants, "account_email", "restaurant_id").select(
         F.col("email").alias("_email"), F.col("n_matches").alias("_n_owners"), F.col("resolved_id").alias("_owner")
     )
-    placed = dropoff_places(requests, index).withColumn("_email", normalize_email(F.col("account_email")))
+    placed = dropoff_places(requests, index, distinct).withColumn("_email", normalize_email(F.col("account_email")))
     j = placed.join(owners, "_email", "left")
     reason = (
         F.when(F.col("_n_owners").isNull(), F.lit("unknown_account"))
@@ -97,7 +98,7 @@ def request_intake(requests: DataFrame, restaurants: DataFrame, index: AreaIndex
         F.col("x").alias("dropoff_x"),
         F.col("y").alias("dropoff_y"),
         "street", "first_name", "last_name", "mobile_number", "tip_text", "payment_due", "prepaid",
-        "package_size", "received_at", "account_email",
+        "package_size", "received_at", "account_email", "requested_at",
     )
 
 
@@ -107,37 +108,36 @@ INTAKE_COLUMNS = [
 ]
 
 
-def write_intake(intake: DataFrame, out: str) -> None:
-    """Write address, customer, job detail and job tables for accepted
-    requests, and quarantine the rejects, each as a new version of its table.
-    Keys are the request id, so a rerun over the same input writes the same
-    rows again and adds none."""
+def intake_tables(intake: DataFrame) -> dict[str, DataFrame]:
+    """The address, customer, job detail and job tables of accepted requests, and
+    the rejected ones with their reason. Keys are the request id."""
     ok = intake.filter(F.col("reject_reason").isNull())
     point = F.struct(F.col("dropoff_x").alias("x"), F.col("dropoff_y").alias("y"))
-    write_version(
-        ok.select(F.col("job_id").alias("address_id"), "street", point.alias("map_point"), F.col("dropoff_area_id").alias("area_id")),
-        f"{out}/address",
-    )
-    write_version(
-        ok.select(F.col("job_id").alias("customer_id"), "first_name", "last_name", F.col("job_id").alias("address_id"), "mobile_number"),
-        f"{out}/customer",
-    )
-    write_version(
-        ok.select(
+    return {
+        "address": ok.select(
+            F.col("job_id").alias("address_id"), "street", point.alias("map_point"), F.col("dropoff_area_id").alias("area_id")
+        ),
+        "customer": ok.select(
+            F.col("job_id").alias("customer_id"), "first_name", "last_name", F.col("job_id").alias("address_id"), "mobile_number"
+        ),
+        "job_detail": ok.select(
             F.col("job_id").alias("job_detail_id"), "restaurant_id", F.col("job_id").alias("customer_id"), "tip_text", "prepaid",
             "payment_due", "create_time", F.col("pickup_time").alias("pickup_time_requested"), "package_size",
         ),
-        f"{out}/job_detail",
-    )
-    write_version(
-        ok.select(
+        "job": ok.select(
             "job_id", "restaurant_id", "create_time", F.lit(None).cast("bigint").alias("driver_id"), "status_id",
             F.lit(None).cast("timestamp").alias("start_time"), F.lit(None).cast("timestamp").alias("payload_collected_time"),
             F.lit(None).cast("timestamp").alias("end_time"),
         ),
-        f"{out}/job",
-    )
-    write_version(intake.filter(F.col("reject_reason").isNotNull()).select("request_id", "reject_reason"), f"{out}/rejected_requests")
+        "rejected_requests": intake.filter(F.col("reject_reason").isNotNull()).select("request_id", "reject_reason"),
+    }
+
+
+def write_intake(intake: DataFrame, out: str) -> None:
+    """Write the tables of :func:`intake_tables`, each as a new version, so a rerun
+    over the same input writes the same rows again and adds none."""
+    for name, rows in intake_tables(intake).items():
+        write_version(rows, f"{out}/{name}")
 
 
 def restaurant_onboarding(restaurants: DataFrame, index: AreaIndex) -> DataFrame:

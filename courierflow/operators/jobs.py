@@ -36,11 +36,11 @@ def accepted_jobs(intake: DataFrame) -> DataFrame:
     return intake.filter(F.col("reject_reason").isNull())
 
 
-def resolved_claims(claims: DataFrame, couriers: DataFrame) -> DataFrame:
-    """Distinct claims with the single courier owning their email (NULL when
-    no courier or several couriers own it)."""
+def resolved_claims(claims: DataFrame, couriers: DataFrame, distinct: bool = True) -> DataFrame:
+    """Distinct claims (all with ``distinct`` off) with the single courier owning
+    their email (NULL when no courier or several couriers own it)."""
     owners = account_ids(couriers, "account_email", "driver_id")
-    c = claims.dropDuplicates(["claim_id"]).withColumn("email", normalize_email(F.col("account_email")))
+    c = (claims.dropDuplicates(["claim_id"]) if distinct else claims).withColumn("email", normalize_email(F.col("account_email")))
     return c.join(owners, "email", "left").select(
         "claim_id", "request_id", F.col("resolved_id").alias("driver_id"), "claimed_at"
     )

@@ -170,8 +170,15 @@ def coverage_for(d: Delivery, as_of: datetime, period_min: int = 20, weight: flo
 
 def coverage_moments(d: Delivery, moments: list[datetime], period_min: int = 20, weight: float = 0.8) -> DataFrame:
     """The coverage map at each moment, from one job-history fold."""
-    until = max(moments)
     stored = forecast_ops.stored_forecasts(forecast_ops.prediction_append(None, d.table("area_forecasts")))
+    return coverage_of_forecasts(d, coverage_ops.forecasts_in_force(stored, moments), moments, period_min, weight)
+
+
+def coverage_of_forecasts(
+    d: Delivery, in_force: DataFrame, moments: list[datetime], period_min: int = 20, weight: float = 0.8
+) -> DataFrame:
+    """The coverage map for given forecasts (as_of, area_id, predicted_value)."""
+    until = max(moments)
     job_counts = coverage_ops.job_counts_at(d.history(until), d.restaurant_places, moments, period_min)
     pings = (
         d.table("courier_pings")
@@ -181,7 +188,7 @@ def coverage_moments(d: Delivery, moments: list[datetime], period_min: int = 20,
     )
     drivers = coverage_ops.couriers_at(pings, d.index, moments, period_min)
     return coverage_ops.coverage_at(
-        coverage_ops.forecasts_in_force(stored, moments),
+        in_force,
         job_counts,
         drivers,
         area_ops.area_centroids(d.areas),

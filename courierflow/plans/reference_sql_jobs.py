@@ -26,3 +26,69 @@ SELECT s.driver_id, s.shift_start, s.shift_end, epoch(s.shift_end - s.shift_star
 FROM shifts s LEFT JOIN st j ON j.driver_id = s.driver_id AND j.status_id = 4 AND j.end_time BETWEEN s.shift_start AND s.shift_end
 GROUP BY ALL""",
 )
+
+DAILY_LOADS = _q(
+    f""",
+received AS (SELECT {_utc('received_at')}::DATE AS load_date, count(*) AS rows_received FROM delivery_requests GROUP BY 1),
+loaded AS (SELECT request_id, reject_reason, received_at::DATE AS load_date FROM intake),
+loaded_hours AS (
+  SELECT DISTINCT area_id, date_trunc('hour', pickup_time) AS start_hour, received_at::DATE AS load_date
+  FROM jobs_area WHERE area_id IS NOT NULL
+),
+sizes AS (
+  SELECT d.load_date, h.area_id, date_diff('hour', min(h.start_hour), max(h.start_hour)) + 1 AS n
+  FROM received d JOIN loaded_hours h ON h.load_date <= d.load_date GROUP BY ALL
+),
+totals AS (SELECT load_date, sum(n) AS n FROM sizes GROUP BY 1)""",
+    """
+SELECT r.load_date, r.rows_received, count(l.request_id) AS requests_added,
+  count(l.request_id) FILTER (WHERE l.reject_reason IS NULL) AS jobs_added,
+  count(l.request_id) FILTER (WHERE l.reject_reason IS NOT NULL) AS requests_rejected,
+  (coalesce(any_value(t.n), 0) - coalesce(lag(any_value(t.n)) OVER (ORDER BY r.load_date), 0))::BIGINT AS area_hours_added
+FROM received r LEFT JOIN loaded l USING (load_date) LEFT JOIN totals t USING (load_date)
+GROUP BY r.load_date, r.rows_received""",
+)
+
+PURGED_ROWS = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, count(*) FILTER (WHERE old) AS rows_deleted, count(*) FILTER (WHERE NOT old) AS rows_kept
+FROM (SELECT {condition} AS old FROM {table})"""
+    for table, condition in [("delivery_requests", f"{_utc('requested_at')} < TIMESTAMP '2025-03-31 00:00:00'")]
+    + [
+        (t, f"request_id IN (SELECT request_id FROM delivery_requests WHERE {_utc('requested_at')} < TIMESTAMP '2025-03-31 00:00:00')")
+        for t in ("courier_claims", "job_events", "route_quotes", "courier_feedback", "restaurant_feedback")
+    ]
+)
+
+UNCLAIMED_JOBS = _q(
+    "",
+    f"""
+SELECT j.job_id, j.restaurant_id, p.area_id, j.create_time, j.create_time + to_minutes(10) AS alert_time
+FROM jobs j LEFT JOIN rest_places p USING (restaurant_id)
+WHERE j.create_time + to_minutes(10) <= {END}
+  AND j.job_id NOT IN (
+    SELECT job_id FROM jobs JOIN claims_r c ON c.request_id = job_id AND c.driver_id IS NOT NULL
+      AND c.claimed_at BETWEEN create_time AND create_time + to_minutes(10)
+    UNION ALL
+    SELECT job_id FROM jobs JOIN events e ON e.request_id = job_id AND (e.is_override OR e.status_id = 5)
+      AND e.event_time BETWEEN create_time AND create_time + to_minutes(10)
+  )""",
+)
+
+ZONES_TO_OPEN = _q(
+    """,
+cells AS (
+  SELECT floor(dropoff_x::DECIMAL(20, 12) * 100)::BIGINT AS x, floor(dropoff_y::DECIMAL(20, 12) * 100)::BIGINT AS y, count(*) AS n
+  FROM jobs WHERE dropoff_area_id IS NULL GROUP BY ALL
+),
+busy AS (SELECT * FROM cells WHERE 1000 * n >= 5 * (SELECT sum(n) FROM cells)),
+reach AS (
+  SELECT x, y, x AS rx, y AS ry FROM busy
+  UNION
+  SELECT b.x, b.y, r.rx, r.ry FROM busy b JOIN reach r ON abs(b.x - r.x) + abs(b.y - r.y) = 1
+),
+patch AS (SELECT x, y, min((rx, ry)) AS first FROM reach GROUP BY x, y)""",
+    """
+SELECT row_number() OVER (ORDER BY sum(n) DESC, first) AS rank, count(*) AS n_cells, sum(n)::BIGINT AS n_jobs,
+  min(x) / 100 AS min_x, min(y) / 100 AS min_y, (max(x) + 1) / 100 AS max_x, (max(y) + 1) / 100 AS max_y
+FROM patch JOIN busy USING (x, y) GROUP BY first""",
+)

@@ -49,6 +49,15 @@ TABLES: dict[str, T.StructType] = {
     "model_runs": _s(("run_id", L), ("area_id", L), ("row_created", TS), ("in_progress", B)),
 }
 
+# Ratings of couriers, restaurants and customers, given per job.
+FEEDBACK_TABLES: dict[str, T.StructType] = {
+    "courier_feedback": _s(("feedback_id", L), ("request_id", L), ("rating", I), ("comment", S)),
+    "restaurant_feedback": _s(
+        ("feedback_id", L), ("request_id", L), ("restaurant_rating", I), ("customer_rating", I),
+        ("restaurant_comment", S), ("customer_comment", S),
+    ),
+}
+
 # The job table written by intake and by the state fold, with the defaults a
 # bulk append fills for absent columns.
 JOB = _s(
@@ -104,3 +113,11 @@ REFERENCES: list[tuple[str, str, str, str]] = [
     ("area_forecasts", "area_id", "delivery_areas", "area_id"),
     ("model_runs", "area_id", "delivery_areas", "area_id"),
 ]
+
+# Source tables whose rows belong to a request, and the tables that intake derives
+# from it, with the column that holds its id.
+REQUEST_ROWS: dict[str, str] = {
+    **{child: column for child, column, parent, _ in REFERENCES if parent == "delivery_requests"},
+    **dict.fromkeys(FEEDBACK_TABLES, "request_id"),
+}
+INTAKE_ROWS: dict[str, str] = {"job": "job_id", "job_detail": "job_detail_id", "customer": "customer_id", "address": "address_id"}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from courierflow.schemas import TABLES
+from courierflow.schemas import FEEDBACK_TABLES, TABLES
 
 
 class SchemaMismatch(ValueError):
@@ -28,7 +28,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str, check: bool = True) -> DataFrame:
     """Read one source table from ``root`` with its declared schema."""
-    declared = TABLES[name]
+    declared = (TABLES | FEEDBACK_TABLES)[name]
     path = table_path(root, name)
     if check:
         found = spark.read.parquet(path).schema

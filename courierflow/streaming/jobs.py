@@ -287,24 +287,22 @@ NOTHING_EMITTED = -1
 
 
 def _closed_hours_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Count an area's jobs per hour and emit the hours that the watermark has
-    passed, with the empty ones between them. Only hours before the last emitted
-    one are late; until the first is emitted, rows may come in any order."""
+    """Count an area's jobs per hour and emit each hour that the watermark has passed,
+    also if it is empty. Only hours before the last emitted one are late; until the
+    first is emitted, rows may come in any order."""
     first_open, counts = (state.get[0], dict(_pairs(state.get[1]))) if state.exists else (NOTHING_EMITTED, {})
     for pdf in batches:
         for hour in (pdf["start_hour"].astype("datetime64[ms]").astype("int64")).tolist():
             if hour >= first_open:
                 counts[hour] = counts.get(hour, 0) + 1
     closed_until = state.getCurrentWatermarkMs() // HOUR_MS * HOUR_MS
-    closed = [h for h in counts if h + HOUR_MS <= closed_until]
-    rows = []
-    if closed:
-        start = min(closed) if first_open == NOTHING_EMITTED else first_open
-        first_open = max(closed) + HOUR_MS
-        rows = [(key[0], pd.Timestamp(h, unit="ms"), counts.pop(h, 0)) for h in range(start, first_open, HOUR_MS)]
+    start = min(counts, default=closed_until) if first_open == NOTHING_EMITTED else first_open
+    rows = [(key[0], pd.Timestamp(h, unit="ms"), counts.pop(h, 0)) for h in range(start, closed_until, HOUR_MS)]
+    if rows:
+        first_open = closed_until
     state.update((first_open, ";".join(f"{k}:{v}" for k, v in counts.items())))
-    if counts:
-        state.setTimeoutTimestamp(min(counts) + HOUR_MS)
+    if counts or first_open != NOTHING_EMITTED:
+        state.setTimeoutTimestamp((min(counts) if first_open == NOTHING_EMITTED else first_open) + HOUR_MS)
     if rows:
         yield pd.DataFrame(rows, columns=["area_id", "start_hour", "count_of_jobs"])
 
@@ -327,14 +325,16 @@ def stream_closed_hours(
 ) -> None:
     """Emit each zone's pickup hour once, after the watermark (on request
     time, so an advance order never makes current ones late) has passed its
-    end; empty hours between emit zeros. State per zone holds only open
-    hours. Requests later than ``delay`` are left to the batch merge."""
-    stream = source(spark, landing, "delivery_requests")
-    intake = intake_ops.request_intake(stream, restaurants, index)
+    end; empty hours emit zeros from a zone's first job on. State per zone
+    holds only open hours, and request ids are only remembered for ``delay``.
+    Requests later than that are left to the batch merge."""
+    stream = source(spark, landing, "delivery_requests").withWatermark("requested_at", delay)
+    once = stream.dropDuplicatesWithinWatermark(["request_id"])
+    intake = intake_ops.request_intake(once, restaurants, index, distinct=False)
     jobs = demand_ops.jobs_with_area(job_ops.accepted_jobs(intake), restaurant_places).filter(F.col("area_id").isNotNull())
     hours = jobs.select(
-        "area_id", F.date_trunc("hour", "pickup_time").alias("start_hour"), F.col("create_time")
-    ).withWatermark("create_time", delay)
+        "area_id", F.date_trunc("hour", "pickup_time").alias("start_hour"), "requested_at"
+    )
     out = hours.groupBy("area_id").applyInPandasWithState(
         _closed_hours_step, HOUR_OUT, HOUR_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )

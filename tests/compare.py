@@ -13,7 +13,8 @@ import pandas as pd
 
 TABLE_NAMES = (
     "delivery_areas", "job_statuses", "restaurants", "couriers", "delivery_requests", "courier_claims",
-    "job_events", "courier_pings", "route_quotes", "area_forecasts", "model_runs",
+    "job_events", "courier_pings", "route_quotes", "area_forecasts", "model_runs", "courier_feedback",
+    "restaurant_feedback",
 )
 
 

@@ -41,9 +41,9 @@ def test_closed_hours_in_any_order():
     state.watermark = 13 * HOUR_MS
     assert emitted(_closed_hours_step((1,), iter([hours(16)]), state)) == [(10, 1), (11, 1), (12, 2)]
     state.watermark = 15 * HOUR_MS
-    assert emitted(_closed_hours_step((1,), iter([hours(12)]), state)) == []  # late: its hour is out
+    assert emitted(_closed_hours_step((1,), iter([hours(12)]), state)) == [(13, 0), (14, 0)]  # late: its hour is out
     state.watermark = 20 * HOUR_MS
-    assert emitted(_closed_hours_step((1,), iter([]), state)) == [(13, 0), (14, 0), (15, 0), (16, 1)]
+    assert emitted(_closed_hours_step((1,), iter([]), state)) == [(15, 0), (16, 1), (17, 0), (18, 0), (19, 0)]
 
 
 def test_every_closed_hour_gets_a_forecast():
