@@ -1,4 +1,4 @@
-"""Scheduled forecasts with saved models: the hotspot pass and next week's staffing."""
+"""Plans for the time ahead: hotspots, staffing, delivery times and new zones."""
 
 from __future__ import annotations
 
@@ -7,12 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courierflow.operators import delivery_times, seasonal
 from courierflow.operators import demand as demand_ops
 from courierflow.operators import intake as intake_ops
 from courierflow.operators import jobs as job_ops
-from courierflow.operators import seasonal
 from courierflow.operators.zone_candidates import busy_patches
-from courierflow.plans.catalog import DISPATCH, Delivery
+from courierflow.plans.catalog import DISPATCH, END, Delivery
 from courierflow.plans.dispatch import coverage_of_forecasts
 from courierflow.schemas import PREDICTIONS, SERIES
 from courierflow.session import scratch_path
@@ -97,3 +97,19 @@ def new_zone_candidates(spark: SparkSession, root: str, cell: str = "0.01", min_
     """Patches with many drop-offs that lie in no zone yet, busiest first."""
     outside = Delivery(spark, root).jobs.where("dropoff_area_id is null")
     return busy_patches(outside.select(F.col("dropoff_x").alias("x"), F.col("dropoff_y").alias("y")), cell, min_share)
+
+
+def delivery_eta(spark: SparkSession, root: str, split: datetime = datetime(2025, 4, 21), out: str | None = None) -> DataFrame:
+    """Predicted and actual seconds from order to delivery of each job since ``split``,
+    by a model of the deliveries made before. The model is saved to ``out``, by default
+    a new folder; predictions are NULL if there was nothing to learn from."""
+    d = Delivery(spark, root)
+    columns = ["job_id", "restaurant_id", "create_time", "pickup_time", "package_size", "dropoff_x", "dropoff_y"]
+    inputs = delivery_times.order_inputs(d.jobs.select(*columns).checkpoint(), d.resolved_claims, d.table("route_quotes"), d.restaurant_places).checkpoint()
+    seconds = F.unix_timestamp("end_time") - F.unix_timestamp("create_time")
+    jobs = d.states(END).select("job_id", "create_time", "end_time", F.when(F.col("status_id") == 4, seconds).alias("seconds")).checkpoint()
+    learned = delivery_times.learn_durations(inputs, jobs.where(F.col("end_time") < F.lit(split)), out or scratch_path(spark, "delivery-times"))
+    asked = jobs.where(F.col("create_time") >= F.lit(split)).select("job_id", F.col("seconds").alias("actual_s"))
+    if learned is None:
+        return asked.select("job_id", F.lit(None).cast("double").alias("predicted_s"), "actual_s")
+    return delivery_times.predict_durations(learned, inputs).join(asked, "job_id")

@@ -1,6 +1,7 @@
 """The hotspot pass, its saved models, and the staffing plan."""
 
 import os
+import statistics
 from datetime import datetime as dt
 from datetime import timedelta
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import diff, duckdb_rows, spark_rows
 from courierflow.operators import demand as demand_ops
-from courierflow.operators import seasonal
+from courierflow.operators import delivery_times, seasonal
 from courierflow.plans import demand, dispatch, planning
 from courierflow.operators.zone_candidates import busy_patches
 from courierflow.plans.catalog import DISPATCH
@@ -117,3 +118,40 @@ def test_patches_join_at_edges_only(spark):
     assert busy_patches(points.limit(0)).count() == 0
     with pytest.raises(ValueError):
         busy_patches(points, min_share="0")
+
+
+def test_delivery_times_are_learned_from_early_rows(spark, tmp_path):
+    """Made-up deliveries that take as long as quoted, plus two minutes."""
+    start = dt(2025, 3, 3, 12)
+    created = {i: start + timedelta(minutes=i) for i in range(200)}
+    jobs = [(i, 1, t, t + timedelta(minutes=5), 1, 0.0, 1.0) for i, t in created.items()]
+    quotes = [(i, i, 600 + 5 * i, "OK ", t + timedelta(seconds=60)) for i, t in created.items()]
+    quotes += [(1000 + i, i, 9, "ok", t + timedelta(seconds=61)) for i, t in created.items()] + [(5000, 3, None, "ok", start)]
+    claims = [(i, i, 5, t + timedelta(seconds=30 + i)) for i, t in created.items()] + [(900, 0, None, start), (901, 1, 5, start)]
+    inputs = delivery_times.order_inputs(
+        spark.createDataFrame(jobs, "job_id long, restaurant_id long, create_time timestamp, pickup_time timestamp, package_size int, dropoff_x double, dropoff_y double"),
+        spark.createDataFrame(claims, "claim_id long, request_id long, driver_id long, claimed_at timestamp"),
+        spark.createDataFrame(quotes, "quote_id long, request_id long, duration_s int, outcome string, quoted_at timestamp"),
+        spark.createDataFrame([(1, 0.0, 0.0)], "restaurant_id long, x double, y double"),
+    )
+    found = {r.job_id: r for r in inputs.collect()}
+    assert len(found) == 200 and all(r.quote_seconds == 600 + 5 * i and r.distance == 1 and r.lead_minutes == 5 for i, r in found.items())
+    assert {i for i, r in found.items() if r.claimed} == set(range(31)) and found[0].claim_seconds == 30
+    delivered = spark.createDataFrame([(i, 720 + 5 * i) for i in range(0, 200, 2)], "job_id long, seconds long")
+    model = delivery_times.learn_durations(inputs, delivered, str(tmp_path / "model"))
+    for m in (model, delivery_times.load_durations(spark, str(tmp_path / "model"))):
+        assert all(abs(r.predicted_s / (720 + 5 * r.job_id) - 1) < 0.1 for r in delivery_times.predict_durations(m, inputs).collect())
+    assert delivery_times.learn_durations(inputs, delivered.limit(0), str(tmp_path / "none")) is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_delivery_eta_is_no_worse_than_the_median(spark, data_root, folder):
+    root, split = os.path.join(data_root, folder), dt(2025, 4, 21)
+    found = planning.delivery_eta(spark, root).collect()
+    states = dispatch.job_state_fold(spark, root).collect()
+    assert sorted(r.job_id for r in found) == sorted(r.job_id for r in states if r.create_time >= split)
+    seconds = {r.job_id: (r.end_time - r.create_time).total_seconds() for r in states if r.status_id == 4 and r.end_time}
+    assert all(r.predicted_s > 0 and r.actual_s == seconds.get(r.job_id) for r in found)
+    median = statistics.median(seconds[r.job_id] for r in states if r.job_id in seconds and r.end_time < split)
+    scored = [r for r in found if r.actual_s is not None]
+    assert sum(abs(r.predicted_s - r.actual_s) for r in scored) <= 1.05 * sum(abs(median - r.actual_s) for r in scored)
