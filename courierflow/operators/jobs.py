@@ -114,6 +114,7 @@ def _fold_step(state, s):
         start_time=F.when(claim_applies | override, t).otherwise(state["start_time"]),
         payload_collected_time=F.when(collect, t).otherwise(state["payload_collected_time"]),
         end_time=F.when(deliver, t).otherwise(state["end_time"]),
+        closed_time=F.when(close, t).when(~override, state["closed_time"]),
     )
 
 
@@ -150,6 +151,7 @@ def fold_job_states(jobs: DataFrame, steps: DataFrame) -> DataFrame:
         F.lit(None).cast("timestamp").alias("start_time"),
         F.lit(None).cast("timestamp").alias("payload_collected_time"),
         F.lit(None).cast("timestamp").alias("end_time"),
+        F.lit(None).cast("timestamp").alias("closed_time"),
     )
     folded = per_job.select("job_id", F.aggregate("steps", init, _fold_step).alias("s"))
     carried = [c for c in ("dropoff_area_id",) if c in jobs.columns]
@@ -164,6 +166,7 @@ def fold_job_states(jobs: DataFrame, steps: DataFrame) -> DataFrame:
         F.col("s.start_time").alias("start_time"),
         F.col("s.payload_collected_time").alias("payload_collected_time"),
         F.col("s.end_time").alias("end_time"),
+        F.col("s.closed_time").alias("closed_time"),
         *carried,
     )
 
@@ -189,6 +192,7 @@ def fold_job_history(jobs: DataFrame, steps: DataFrame) -> DataFrame:
             start_time=F.lit(None).cast("timestamp"),
             payload_collected_time=F.lit(None).cast("timestamp"),
             end_time=F.lit(None).cast("timestamp"),
+            closed_time=F.lit(None).cast("timestamp"),
         ),
         snaps=F.array().cast(SNAPSHOT),
     )

@@ -261,8 +261,8 @@ def courier_utilisation(pings: DataFrame, states: DataFrame, as_of: datetime) ->
 
     A job is held from its start to its delivery. One that is still active (2 or
     3) counts until ``as_of``, but for no longer than ``LONGEST_STEP_HOURS`` after
-    its last step: some deliveries are never recorded. Closed jobs carry no close
-    time and are not counted.
+    its last step: some deliveries are never recorded. One that was closed counts
+    until then.
     Each (courier, hour) is reduced to two 60-bit minute masks by ``bit_or``,
     a partial aggregate: one of pinged minutes, one of held minutes. A
     courier that pings far more than others is combined on the map side, and
@@ -278,9 +278,10 @@ def courier_utilisation(pings: DataFrame, states: DataFrame, as_of: datetime) ->
     )
     last_step = F.coalesce("payload_collected_time", "start_time")
     longest = last_step + F.make_interval(hours=F.lit(LONGEST_STEP_HOURS))
-    end = F.when(F.col("status_id") == 4, F.col("end_time")).otherwise(F.least(F.lit(as_of), longest))
+    over = F.when(F.col("status_id") == 4, F.col("end_time")).when(F.col("status_id") == 5, F.col("closed_time"))
+    end = F.coalesce(over, F.least(F.lit(as_of), longest))
     held = states.filter(
-        F.col("driver_id").isNotNull() & F.col("start_time").isNotNull() & F.col("status_id").isin(2, 3, 4)
+        F.col("driver_id").isNotNull() & F.col("start_time").isNotNull() & F.col("status_id").isin(2, 3, 4, 5)
     ).select(
         "driver_id",
         F.floor(F.unix_timestamp("start_time") / 60).alias("_a"),
@@ -300,55 +301,28 @@ def courier_utilisation(pings: DataFrame, states: DataFrame, as_of: datetime) ->
     return per_day.withColumn("utilisation", F.col("busy_minutes") / F.col("seen_minutes"))
 
 
-def distinct_customers_approx(jobs: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Jobs and distinct customers (phone digits) per drop-off area and day.
-
-    Every group gets a HyperLogLog++ estimate, merged from per-partition
-    sketches. Groups whose estimate is below ``exact_below`` are recounted
-    exactly with a two-stage distinct (group-customer pairs, then a count),
-    so small groups are exact; the recount reads only those groups' rows and
-    never gathers a group's customers in one place.
-    """
+def distinct_customers(jobs: DataFrame) -> DataFrame:
+    """Jobs and distinct customers (phone digits) per drop-off area and day. The
+    distinct count works in two stages: each customer is first reduced to one row per
+    group, so no group's customers come together before they are counted."""
     keyed = jobs.filter(F.col("dropoff_area_id").isNotNull()).select(
         F.col("dropoff_area_id").alias("area_id"), F.to_date("create_time").alias("day"),
         digits_only(F.col("mobile_number")).alias("_cust"),
     )
-    est = keyed.groupBy("area_id", "day").agg(
-        F.count(F.lit(1)).alias("n_jobs"), F.approx_count_distinct("_cust", rsd).alias("_est")
-    )
-    small = est.filter(F.col("_est") < exact_below).select("area_id", "day")
-    exact = (
-        keyed.join(small, ["area_id", "day"], "left_semi")
-        .filter(F.col("_cust").isNotNull())
-        .select("area_id", "day", "_cust")
-        .distinct()
-        .groupBy("area_id", "day")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    small_flag = small.withColumn("_small", F.lit(True))
-    return (
-        est.join(small_flag, ["area_id", "day"], "left")
-        .join(exact, ["area_id", "day"], "left")
-        .select(
-            "area_id", "day", "n_jobs",
-            F.when(F.col("_small").isNotNull(), F.coalesce(F.col("_exact"), F.lit(0))).otherwise(F.col("_est"))
-            .cast("bigint").alias("customers"),
-        )
-    )
-
-
-def top_accounts_approx(requests: DataFrame, k: int = 20) -> DataFrame:
-    """Heaviest requesting accounts over all rows, retries included. Counts
-    per account are a partial aggregate (so a hot account is combined on the
-    map side and never lands whole on one task) and exact; only the final
-    top-k of one row per account is ranked in a single partition."""
+    return keyed.groupBy("area_id", "day").agg(F.count(F.lit(1)).alias("n_jobs"), F.countDistinct("_cust").alias("customers"))
+
+
+def heavy_accounts(requests: DataFrame, least_share: float = 0.01) -> DataFrame:
+    """Accounts that send more than ``least_share`` of all rows, retries included. Counts
+    per account are combined on the map side, so a hot account never lands whole on one
+    task. At most 1 / ``least_share`` accounts are left to rank."""
     counts = requests.groupBy(normalize_email(F.col("account_email")).alias("email")).agg(
         F.count(F.lit(1)).alias("n_requests")
     )
+    total = requests.agg(F.count(F.lit(1)).alias("_total"))  # one row
+    heavy = counts.join(F.broadcast(total)).filter(F.col("n_requests") > F.col("_total") * least_share)
     w = Window.orderBy(F.col("n_requests").desc(), F.col("email"))
-    return counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
-        F.col("rank").cast("int"), "email", "n_requests"
-    )
+    return heavy.select(F.row_number().over(w).cast("int").alias("rank"), "email", "n_requests")
 
 
 def restaurant_demand_ranking(jobs_area: DataFrame, k: int = 5) -> DataFrame:

@@ -4,7 +4,7 @@ returns the result DataFrame with the documented defaults."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,13 +147,14 @@ def pending_by_area(spark: SparkSession, root: str, as_of: datetime = DISPATCH)
 def couriers_by_area(spark: SparkSession, root: str, as_of: datetime = DISPATCH, period_min: int = 20) -> DataFrame:
     """Couriers recently seen inside each zone."""
     d = Delivery(spark, root)
-    return dispatch_ops.couriers_by_area(d.positions(as_of), d.index, d.areas, as_of, period_min)
+    return dispatch_ops.couriers_by_area(d.positions(as_of, period_min), d.index, d.areas, as_of, period_min)
 
 
 def inbound_by_area(spark: SparkSession, root: str, as_of: datetime = DISPATCH, period_min: int = 20) -> DataFrame:
     """Jobs recently collected and heading into each drop-off zone."""
     d = Delivery(spark, root)
-    return dispatch_ops.inbound_by_area(d.states(as_of), d.areas, as_of, period_min)
+    collected = d.table("job_events").where("status_id = 3").where(_within(as_of, period_min, "event_time"))
+    return dispatch_ops.inbound_by_area(d.states_of(d.requests_with(collected), as_of), d.areas, as_of, period_min)
 
 
 def coverage_map(
@@ -198,9 +199,22 @@ def coverage_of_forecasts(
     )
 
 
+def _within(as_of: datetime, minutes: int, column: str):
+    """``column`` lies in the last minutes before as_of; a condition that reaches the scan."""
+    return (F.col(column) > F.lit(as_of - timedelta(minutes=minutes))) & (F.col(column) <= F.lit(as_of))
+
+
+def _busy(d: Delivery, as_of: datetime, minutes: int) -> DataFrame:
+    """A job can only have started when a courier claimed it or an override set one, so
+    jobs without such a row in the last minutes are left out from the start."""
+    claims = d.table("courier_claims").where(_within(as_of, minutes, "claimed_at"))
+    overrides = d.table("job_events").where("is_override").where(_within(as_of, minutes, "event_time"))
+    return dispatch_ops.busy_couriers(d.states_of(d.requests_with(claims, overrides), as_of), as_of, minutes)
+
+
 def busy_couriers(spark: SparkSession, root: str, as_of: datetime = DISPATCH, minutes: int = 60) -> DataFrame:
     """Couriers holding an active job started recently."""
-    return dispatch_ops.busy_couriers(Delivery(spark, root).states(as_of), as_of, minutes)
+    return _busy(Delivery(spark, root), as_of, minutes)
 
 
 def idle_couriers(
@@ -208,17 +222,16 @@ def idle_couriers(
 ) -> DataFrame:
     """Couriers seen recently who are not on a recent active job."""
     d = Delivery(spark, root)
-    busy = dispatch_ops.busy_couriers(d.states(as_of), as_of, busy_min)
-    return dispatch_ops.idle_couriers(d.positions(as_of), busy, as_of, seen_min)
+    return dispatch_ops.idle_couriers(d.positions(as_of, seen_min), _busy(d, as_of, busy_min), as_of, seen_min)
 
 
 def _open_jobs(d: Delivery, as_of: datetime, max_age_min: int) -> DataFrame:
-    fresh = F.col("create_time") > F.timestamp_add("MINUTE", F.lit(-max_age_min), F.lit(as_of))
-    pending = d.states(as_of).filter((F.col("status_id") == 1) & fresh)
+    recent = d.table("delivery_requests").where(_within(as_of, max_age_min, "requested_at"))
+    pending = d.states_of(recent, as_of).filter(F.col("status_id") == 1)
     places = d.restaurant_places.filter(F.col("x").isNotNull()).select(
         "restaurant_id", F.col("x").alias("rx"), F.col("y").alias("ry")
     )
-    return pending.join(places, "restaurant_id").select("job_id", "restaurant_id", "rx", "ry")
+    return pending.join(places, "restaurant_id").select("job_id", "restaurant_id", "rx", "ry", "dropoff_area_id")
 
 
 def nearest_open_jobs(
@@ -234,11 +247,9 @@ def dispatch_board(
 ) -> DataFrame:
     """Each idle courier with its nearest open jobs and where they go."""
     d = Delivery(spark, root)
-    busy = dispatch_ops.busy_couriers(d.states(as_of), as_of, 60)
-    idle = dispatch_ops.idle_couriers(d.positions(as_of), busy, as_of, 20)
-    positions = d.positions(as_of).join(idle.select("driver_id"), "driver_id", "left_semi")
-    near = knn(positions, _open_jobs(d, as_of, max_age_min), k)
-    return near.join(d.intake.select("job_id", F.col("dropoff_area_id")), "job_id", "left").select(
+    positions = d.positions(as_of, 20).join(_busy(d, as_of, 60), "driver_id", "left_anti")
+    jobs = _open_jobs(d, as_of, max_age_min).checkpoint()
+    return knn(positions, jobs, k).join(jobs.select("job_id", "dropoff_area_id"), "job_id", "left").select(
         "driver_id", "rank", "job_id", "distance", "dropoff_area_id"
     )
 
@@ -253,7 +264,11 @@ def pending_due_count(
     spark: SparkSession, root: str, as_of: datetime = DISPATCH, before_min: int = 10, after_min: int = 30
 ) -> DataFrame:
     """Pending jobs due for pickup around now."""
-    return dispatch_ops.pending_due_count(Delivery(spark, root).states(as_of), as_of, before_min, after_min)
+    d = Delivery(spark, root)
+    pickup = F.timestamp_add("MINUTE", F.col("pickup_in_min"), F.col("requested_at"))
+    earliest, latest = as_of - timedelta(minutes=before_min), as_of + timedelta(minutes=after_min)
+    due = d.table("delivery_requests").where(pickup.between(F.lit(earliest), F.lit(latest)))
+    return dispatch_ops.pending_due_count(d.states_of(due, as_of), as_of, before_min, after_min)
 
 
 def stalled_jobs(spark: SparkSession, root: str, as_of: datetime = END) -> DataFrame:

@@ -25,13 +25,15 @@ LOADED_UNTIL = datetime(2025, 4, 21)
 def active_job_board(spark: SparkSession, root: str, as_of: datetime = END) -> DataFrame:
     """Everything a courier needs about each job in progress."""
     d = Delivery(spark, root)
-    return report_ops.active_job_board(d.states(as_of), d.intake, d.restaurant_places, d.table("job_statuses"), d.pricing())
+    details = d.job_details
+    return report_ops.active_job_board(d.states(as_of), details, d.restaurant_places, d.table("job_statuses"), d.pricing())
 
 
 def open_job_offers(spark: SparkSession, root: str, as_of: datetime = END) -> DataFrame:
     """Offer card for every pending job with a known restaurant point."""
     d = Delivery(spark, root)
-    return report_ops.open_job_offers(d.states(as_of), d.intake, d.restaurant_places, d.pricing())
+    details = d.job_details
+    return report_ops.open_job_offers(d.states(as_of), details, d.restaurant_places, d.pricing())
 
 
 def courier_history(spark: SparkSession, root: str, as_of: datetime = END, offset: int = 0, count: int = 10) -> DataFrame:
@@ -61,7 +63,8 @@ def job_lifecycle_durations(spark: SparkSession, root: str, as_of: datetime = EN
 def daily_area_kpis(spark: SparkSession, root: str, as_of: datetime = END) -> DataFrame:
     """Volume, outcomes and cash to collect per zone and day."""
     d = Delivery(spark, root)
-    return report_ops.daily_area_kpis(d.states(as_of), d.intake, d.restaurant_places)
+    details = d.job_details
+    return report_ops.daily_area_kpis(d.states(as_of), details, d.restaurant_places)
 
 
 def delivery_time_quantiles(spark: SparkSession, root: str, as_of: datetime = END) -> DataFrame:
@@ -97,13 +100,13 @@ def courier_utilisation(spark: SparkSession, root: str, as_of: datetime = END) -
 
 
 def distinct_customers_approx(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct customers per drop-off zone and day."""
-    return report_ops.distinct_customers_approx(Delivery(spark, root).jobs)
+    """Distinct customers per drop-off zone and day."""
+    return report_ops.distinct_customers(Delivery(spark, root).jobs)
 
 
-def top_accounts_approx(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    """Heaviest requesting accounts over the whole request log."""
-    return report_ops.top_accounts_approx(Delivery(spark, root).table("delivery_requests"), k)
+def top_accounts_approx(spark: SparkSession, root: str, least_share: float = 0.01) -> DataFrame:
+    """Accounts with more than a hundredth of the whole request log."""
+    return report_ops.heavy_accounts(Delivery(spark, root).table("delivery_requests"), least_share)
 
 
 def restaurant_demand_ranking(spark: SparkSession, root: str, k: int = 5) -> DataFrame:

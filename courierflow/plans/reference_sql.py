@@ -185,14 +185,14 @@ def states(name: str, as_of: str) -> str:
     SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY t, kind, id) AS n FROM (
       SELECT request_id AS job_id, claimed_at AS t, 0 AS kind, claim_id AS id, 0 AS code, driver_id FROM {name}_first
       UNION ALL
-      SELECT request_id, event_time, 1, event_id, CASE WHEN is_override THEN 9 ELSE status_id END, driver_id
+      SELECT request_id, event_time, 1, event_id, CASE WHEN is_override THEN 9 WHEN status_id IN (3, 4, 5) THEN status_id ELSE 1 END, driver_id
       FROM events WHERE event_time <= {as_of} AND request_id IN (SELECT job_id FROM {name}_jobs)
     )
   )
 ),
 {name}_fold AS (
   SELECT job_id, 0 AS n, 1 AS status_id, NULL::BIGINT AS driver_id, NULL::TIMESTAMP AS start_time,
-    NULL::TIMESTAMP AS payload_collected_time, NULL::TIMESTAMP AS end_time
+    NULL::TIMESTAMP AS payload_collected_time, NULL::TIMESTAMP AS end_time, NULL::TIMESTAMP AS closed_time
   FROM {name}_jobs
   UNION ALL
   SELECT f.job_id, s.n,
@@ -203,12 +203,13 @@ def states(name: str, as_of: str) -> str:
          ELSE f.driver_id END,
     CASE WHEN (s.code = 0 AND f.status_id = 1) OR s.code = 9 THEN s.t ELSE f.start_time END,
     CASE WHEN s.code = 3 AND f.status_id = 2 THEN s.t ELSE f.payload_collected_time END,
-    CASE WHEN s.code = 4 AND f.status_id = 3 THEN s.t ELSE f.end_time END
+    CASE WHEN s.code = 4 AND f.status_id = 3 THEN s.t ELSE f.end_time END,
+    CASE WHEN s.code = 5 AND f.status_id IN (1, 2, 3) THEN s.t WHEN s.code <> 9 THEN f.closed_time END
   FROM {name}_fold f JOIN {name}_steps s ON s.job_id = f.job_id AND s.n = f.n + 1
 ),
 {name} AS (
   SELECT j.job_id, j.restaurant_id, f.driver_id, f.status_id, j.create_time, j.pickup_time, f.start_time,
-    f.payload_collected_time, f.end_time
+    f.payload_collected_time, f.end_time, f.closed_time
   FROM {name}_jobs j JOIN (SELECT * FROM {name}_fold QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY n DESC) = 1) f
   USING (job_id)
 )"""
@@ -683,9 +684,9 @@ seen_min AS (
 ),
 held AS (
   SELECT driver_id, floor(epoch(start_time) / 60)::BIGINT AS a,
-    floor((epoch(CASE WHEN status_id = 4 THEN end_time
+    floor((epoch(CASE status_id WHEN 4 THEN end_time WHEN 5 THEN closed_time
       ELSE least({END}, coalesce(payload_collected_time, start_time) + INTERVAL 2 HOUR) END) - 1) / 60)::BIGINT AS b
-  FROM st WHERE driver_id IS NOT NULL AND start_time IS NOT NULL AND status_id IN (2, 3, 4)
+  FROM st WHERE driver_id IS NOT NULL AND start_time IS NOT NULL AND status_id IN (2, 3, 4, 5)
 ),
 marked AS (
   SELECT s.driver_id, s.m,
@@ -748,7 +749,7 @@ BULK_APPEND = _q(
     states("tgt", LOADED_UNTIL),
     """
 SELECT job_id, restaurant_id, create_time, NULL::BIGINT AS driver_id, 1 AS status_id, NULL::TIMESTAMP AS start_time,
-  NULL::TIMESTAMP AS payload_collected_time, NULL::TIMESTAMP AS end_time
+  NULL::TIMESTAMP AS payload_collected_time, NULL::TIMESTAMP AS end_time, NULL::TIMESTAMP AS closed_time
 FROM jobs WHERE job_id NOT IN (SELECT job_id FROM tgt)""",
 )
 CASCADE_DELETE = _q(

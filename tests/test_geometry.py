@@ -1,5 +1,6 @@
 """Zone parsing, strict point-in-zone placement and centroids."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from courierflow.operators import areas as area_ops
@@ -91,3 +92,15 @@ def test_centroid_ignores_orientation_and_subtracts_holes(spark):
     expected = ((16 * 2 - 4 * 1) / 12, (16 * 2 - 4 * 1) / 12)
     for v in out.values():
         assert abs(v[0] - expected[0]) < 1e-9 and abs(v[1] - expected[1]) < 1e-9
+
+
+@pytest.mark.parametrize("limit", [0, 1 << 30])
+def test_zones_of_all_sizes_share_an_index(spark, limit):
+    """A zone around the world has no more cells than a small one."""
+    sizes = {1: 180.0, 2: 5.0, 3: 0.02, 4: 0.0001}
+    zones = [(i, [[(-s, -s), (s, -s), (s, s), (-s, s), (-s, -s)]], -s, -s, s, s) for i, s in sizes.items()]
+    index = AreaIndex(spark.createDataFrame(zones, "area_id long, rings array<array<struct<x:double,y:double>>>, min_x double, min_y double, max_x double, max_y double"), broadcast_limit=limit)
+    assert index.rows <= 4 * 18**2 and len(index.indexes) == 3
+    points = [(0.0, 0.0), (0.01, -0.01), (3.0, 4.9), (179.0, -100.0), (181.0, 0.0), (None, 1.0), (5.0, 0.0)]
+    placed = index.place(spark.createDataFrame([(n, *p) for n, p in enumerate(points)], "n int, x double, y double"))
+    assert sorted(((r.n, r.area_id, r.n_matches) for r in placed.collect()), key=str) == [(0, 1, 4), (1, 1, 3), (2, 1, 2), (3, 1, 1), (4, None, 0), (5, None, 0), (6, 1, 1)]

@@ -56,11 +56,8 @@ def test_top_accounts_cover_heavy_and_exclude_light(spark, data_root):
     exact = {r.e: r.n for r in req.groupBy(normalize_email(F.col("account_email")).alias("e")).agg(F.count(F.lit(1)).alias("n")).collect()}
     emails = {r.email for r in out}
     assert [r.rank for r in out] == list(range(1, len(out) + 1))
-    heavy = [e for e, n in exact.items() if n > 0.01 * total]
-    if len(heavy) <= 20:
-        assert all(e in emails for e in heavy)
-    else:
-        assert len(out) == 20 and emails <= set(heavy)
+    heavy = {e for e, n in exact.items() if n > 0.01 * total}
+    assert len(heavy) > 20 and emails == heavy
     assert all(exact[r.email] >= 0.005 * total for r in out)
     assert all(abs(r.n_requests - exact[r.email]) <= 0.001 * total for r in out)
 
@@ -125,22 +122,23 @@ def test_courier_utilisation_hand_worked(spark):
     )
     states = spark.createDataFrame(
         [
-            (1, 4, dt(2025, 1, 1, 10, 59, 40), None, dt(2025, 1, 1, 11, 0, 0)),
-            (1, 2, dt(2025, 1, 1, 11, 30, 30), None, None),
-            (1, 5, dt(2025, 1, 1, 11, 0, 5), None, None),
-            (2, 4, dt(2024, 12, 31, 23, 58, 0), None, dt(2025, 1, 1, 0, 1, 0)),
-            (3, 2, dt(2025, 1, 1, 6, 0, 0), None, None),  # never collected: over at 8:00
-            (3, 3, dt(2025, 1, 1, 5, 0, 0), dt(2025, 1, 1, 6, 30, 0), None),
-            (None, 3, dt(2025, 1, 1, 9, 0, 0), None, None),
+            (1, 4, dt(2025, 1, 1, 10, 59, 40), None, dt(2025, 1, 1, 11, 0, 0), None),
+            (1, 2, dt(2025, 1, 1, 11, 30, 30), None, None, None),
+            (1, 5, dt(2025, 1, 1, 11, 0, 5), None, None, dt(2025, 1, 1, 11, 0, 30)),
+            (2, 4, dt(2024, 12, 31, 23, 58, 0), None, dt(2025, 1, 1, 0, 1, 0), None),
+            (3, 2, dt(2025, 1, 1, 6, 0, 0, None), None, None),  # never collected: over at 8:00
+            (3, 3, dt(2025, 1, 1, 5, 0, 0), dt(2025, 1, 1, 6, 30, 0), None, None),
+            (None, 3, dt(2025, 1, 1, 9, 0, 0), None, None, None),
         ],
-        "driver_id long, status_id int, start_time timestamp, payload_collected_time timestamp, end_time timestamp",
+        "driver_id long, status_id int, start_time timestamp, payload_collected_time timestamp, end_time timestamp, "
+        "closed_time timestamp",
     )
     got = {
         (r.driver_id, str(r.day)): (r.seen_minutes, r.busy_minutes, r.utilisation)
         for r in courier_utilisation(pings, states, dt(2025, 1, 1, 12, 0, 0)).collect()
     }
     assert got == {
-        (1, "2025-01-01"): (4, 3, 0.75),
+        (1, "2025-01-01"): (4, 4, 1.0),
         (2, "2024-12-31"): (1, 1, 1.0),
         (2, "2025-01-01"): (1, 1, 1.0),
         (3, "2025-01-01"): (1, 0, 0.0),
