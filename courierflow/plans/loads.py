@@ -15,7 +15,6 @@ from courierflow.plans.catalog import Delivery
 from courierflow.schemas import INTAKE_ROWS, REQUEST_ROWS, SERIES, TABLES
 from courierflow.session import scratch_path
 from courierflow.sources.ledger import Ledger
-from courierflow.sources.tables import read_table
 from courierflow.sources.versions import read_latest, write_version
 
 LOADS = (
@@ -101,9 +100,7 @@ def purge_requests(spark: SparkSession, root: str, out: str, before: datetime) -
     """
 
     def current(name: str) -> DataFrame:
-        source = read_table(spark, root, name)
-        latest = read_latest(spark, f"{out}/{name}", source.schema)
-        return source if latest is None else latest
+        return publish.current_table(spark, root, out, name)
 
     requests = current("delivery_requests")
     old = F.coalesce(F.col("requested_at") < F.lit(before), F.lit(False))

@@ -9,6 +9,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courierflow.operators import customers as customer_ops
 from courierflow.operators import intake as intake_ops
 from courierflow.operators import jobs as job_ops
 from courierflow.operators import locations as location_ops
@@ -132,6 +133,18 @@ def coverage_replay(spark: SparkSession, root: str, day: date = date(2025, 4, 27
     return coverage_moments(d, moments).select("as_of", "area_id", "amount_of_drivers_needed", "coverage")
 
 
+def customer_onboarding(spark: SparkSession, root: str) -> DataFrame:
+    """The customers of all requests, with their zone or why they are refused."""
+    d = Delivery(spark, root)
+    return customer_ops.onboard_customers(d.table("delivery_requests"), d.index).select("customer_id", "n_requests", "area_id", "reject_reason")
+
+
+def rating_report(spark: SparkSession, root: str, as_of: datetime = END) -> DataFrame:
+    """Ratings of couriers and restaurants from the feedback on their jobs."""
+    d = Delivery(spark, root)
+    return customer_ops.rating_report(customer_ops.rated_jobs(d.table("courier_feedback"), d.table("restaurant_feedback"), d.states(as_of)))
+
+
 # --- maintenance ----------------------------------------------------------------------
 
 

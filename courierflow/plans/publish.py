@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courierflow.operators import areas as area_ops
+from courierflow.operators import customers as customer_ops
 from courierflow.operators import demand as demand_ops
 from courierflow.operators import forecasts as forecast_ops
 from courierflow.operators import intake as intake_ops
@@ -21,7 +22,9 @@ from courierflow.operators import locations as location_ops
 from courierflow.operators import maintenance as maint_ops
 from courierflow.operators import models as model_ops
 from courierflow.plans.catalog import END, Delivery
-from courierflow.schemas import MODEL, PREDICTIONS, TABLES
+from courierflow.schemas import JOB, MODEL, PREDICTIONS, REFERENCES, TABLES
+from courierflow.sources.ledger import Ledger
+from courierflow.sources.tables import read_table
 from courierflow.sources.versions import exists as _exists
 from courierflow.sources.versions import read_latest, write_version
 
@@ -89,6 +92,74 @@ def publish_quality_report(spark: SparkSession, root: str, out: str) -> None:
     write_version(maint_ops.constraint_report({n: d.table(n) for n in TABLES}), f"{out}/quality_report")
 
 
+def publish_customers(spark: SparkSession, root: str, out: str) -> None:
+    """Linked address and customer tables of all requests, and refused customers."""
+    d = Delivery(spark, root)
+    onboarded = customer_ops.onboard_customers(d.table("delivery_requests"), d.index).checkpoint()
+    for name, rows in customer_ops.customer_tables(onboarded).items():
+        write_version(rows, f"{out}/{name}")
+
+
+def publish_ratings(spark: SparkSession, root: str, out: str, as_of: datetime = END) -> None:
+    """The rating report, and the feedback left out of it with the reason."""
+    d = Delivery(spark, root)
+    rated = customer_ops.rated_jobs(d.table("courier_feedback"), d.table("restaurant_feedback"), d.states(as_of)).checkpoint()
+    write_version(customer_ops.rating_report(rated), f"{out}/rating_report")
+    write_version(rated.where("reject_reason is not null").select("role", "feedback_id", "reject_reason"), f"{out}/rejected_feedback")
+
+
+def current_table(spark: SparkSession, root: str, out: str, name: str) -> DataFrame:
+    """A source table's newest version under ``out``, or the table under ``root`` if
+    no job has rewritten it yet."""
+    source = read_table(spark, root, name)
+    latest = read_latest(spark, f"{out}/{name}", source.schema)
+    return source if latest is None else latest
+
+
+def append_jobs(spark: SparkSession, staged: DataFrame, out: str, at: datetime) -> DataFrame:
+    """Append staged job rows to the job table under ``out``, with defaults for columns
+    they lack. Ids already there are skipped and written to ``skipped_job``. Returns
+    the rows appended: none if the same rows come again."""
+    ledger = Ledger(spark, out)
+    new, skipped = maint_ops.append_rows(ledger.read("job", JOB), staged, "job_id")
+    ledger.write(skipped.select("job_id"), "skipped_job")
+    appended = ledger.write(new, "job")
+    ledger.commit(at)
+    return appended
+
+
+def append_staged_requests(spark: SparkSession, staged: DataFrame, out: str, as_of: datetime) -> DataFrame:
+    """Append the staged requests that the live request table under ``out`` lacks, copy
+    for copy. Returns the rows appended. A load that stopped counts as not done."""
+    ledger = Ledger(spark, out)
+    schema = TABLES["delivery_requests"]
+    new = maint_ops.incremental_load(staged, ledger.read("delivery_requests", schema), as_of)
+    appended = ledger.write(new.select(*schema.names), "delivery_requests")
+    ledger.commit(as_of)
+    return appended
+
+
+def delete_inactive_couriers(spark: SparkSession, root: str, out: str, as_of: datetime = END) -> DataFrame:
+    """Write the courier and position tables without inactive couriers that no job
+    refers to. Returns the decision on each of them."""
+    d = Delivery(spark, root)
+    couriers, positions = current_table(spark, root, out, "couriers"), d.positions(as_of).checkpoint()
+    decisions = maint_ops.cascade_delete(couriers, couriers.where("not active"), d.states(as_of), positions).checkpoint()
+    left, located = maint_ops.apply_cascade_delete(couriers, positions, decisions)
+    write_version(left.select(*couriers.columns), f"{out}/couriers")
+    write_version(located.select(*positions.columns), f"{out}/driver_location")
+    return decisions
+
+
+def rewrite_area_ids(spark: SparkSession, root: str, out: str, mapping: DataFrame) -> None:
+    """Write each table that refers to zones with the ids that ``mapping`` (old_id,
+    new_id) gives them."""
+    for name, column, parent, _ in REFERENCES:
+        if parent == "delivery_areas":
+            rows = current_table(spark, root, out, name)
+            write_version(maint_ops.remap_keys(rows, column, mapping).select(*rows.columns), f"{out}/{name}")
+
+
 def append_forecasts(spark: SparkSession, store: str, rows: DataFrame, refused: str | None = None) -> DataFrame:
     """Append forecast rows (forecast_id, area_id, start_hour,
     predicted_value, written_at) through the first-write-wins rule: hours

@@ -3,7 +3,7 @@ open, and scheduled loads and deletions. Used by the tests only."""
 
 from __future__ import annotations
 
-from courierflow.plans.reference_sql import END, _q, _utc, states
+from courierflow.plans.reference_sql import END, _px, _q, _utc, states
 
 COURIER_SHIFTS = _q(
     states("st", END) + f""",
@@ -92,3 +92,36 @@ SELECT row_number() OVER (ORDER BY sum(n) DESC, first) AS rank, count(*) AS n_ce
   min(x) / 100 AS min_x, min(y) / 100 AS min_y, (max(x) + 1) / 100 AS max_x, (max(y) + 1) / 100 AS max_y
 FROM patch JOIN busy USING (x, y) GROUP BY first""",
 )
+
+CUSTOMERS = _q(
+    f""",
+typed AS (
+  SELECT request_id, trim(first_name) AS f, trim(last_name) AS l, trim(mobile_number) AS m, trim(street) AS s,
+    {_px('map_point_wkt', 1)} AS x, {_px('map_point_wkt', 2)} AS y
+  FROM delivery_requests
+),
+people AS (SELECT f, l, m, s, x, y, min(request_id) AS customer_id, count(DISTINCT request_id) AS n_requests FROM typed GROUP BY ALL),
+judged AS (
+  SELECT *, CASE WHEN x IS NULL OR y IS NULL THEN 'bad_point'
+    WHEN length(s) > 200 OR length(f) > 70 OR length(l) > 70 OR length(m) > 45 THEN 'too_long' END AS reject_reason
+  FROM people
+)""",
+    """
+SELECT j.customer_id, j.n_requests, CASE WHEN j.reject_reason IS NULL THEN p.area_id END AS area_id, j.reject_reason
+FROM judged j JOIN req_places p ON p.request_id = j.customer_id""",
+)
+
+RATINGS = _q(
+    states("st", END),
+    r"""
+SELECT role, party_id, count(*) AS n_ratings, avg(rating) AS avg_rating, count(*) FILTER (WHERE rating <= 2) AS n_low,
+  count(*) FILTER (WHERE regexp_matches(comment, '[^ \t\n\r\f\v]')) AS n_comments
+FROM (
+  SELECT 'courier' AS role, driver_id AS party_id, rating, comment
+  FROM (SELECT DISTINCT * FROM courier_feedback) f JOIN st ON job_id = request_id
+  UNION ALL
+  SELECT 'restaurant', restaurant_id, restaurant_rating, restaurant_comment
+  FROM (SELECT DISTINCT * FROM restaurant_feedback) f JOIN st ON job_id = request_id
+)
+WHERE rating BETWEEN 1 AND 5 AND party_id IS NOT NULL GROUP BY role, party_id""",
+)

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import diff, duckdb_rows, spark_rows
-from courierflow.plans import demand, dispatch, loads, publish
-from courierflow.plans.reference_sql_jobs import DAILY_LOADS, PURGED_ROWS
+from courierflow.plans import demand, dispatch, loads, operations, publish
+from courierflow.plans.reference_sql_jobs import CUSTOMERS, DAILY_LOADS, PURGED_ROWS, RATINGS
 from courierflow.schemas import INTAKE_ROWS, REQUEST_ROWS, SERIES, TABLES
 from courierflow.sources.ledger import Ledger
 from courierflow.sources.versions import read_latest
@@ -64,3 +64,65 @@ def test_purge_follows_references_and_runs_again(spark, data_root, tmp_path):
     again = {r.table_name: r for r in loads.purge_requests(spark, root, out, before).collect()}
     assert all(again[t].rows_deleted == 0 and again[t].rows_kept == r.rows_kept for t, r in first.items())
     assert rows(read_latest(spark, f"{out}/hourly_demand")) == series
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_customers_and_ratings_equal_reference_sql(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    for got, sql in ((operations.customer_onboarding(spark, root), CUSTOMERS), (operations.rating_report(spark, root), RATINGS)):
+        got = spark_rows(got)
+        assert len(got) and diff(got, duckdb_rows(root, sql), list(got.columns)) is None
+
+
+def test_customer_and_rating_tables(spark, data_root, tmp_path):
+    root, out = os.path.join(data_root, "sf0.001"), str(tmp_path)
+    for _ in range(2):  # a rerun adds no rows
+        publish.publish_customers(spark, root, out)
+        customers, addresses = read_latest(spark, f"{out}/customer_list"), read_latest(spark, f"{out}/customer_address")
+        refused = read_latest(spark, f"{out}/refused_customers")
+        report = operations.customer_onboarding(spark, root)
+        assert customers.count() + refused.count() == report.count() and refused.count() > 0
+        assert customers.join(addresses, "address_id", "left_anti").count() == 0
+        assert addresses.count() == addresses.select("street", "map_point").distinct().count() == addresses.select("address_id").distinct().count()
+    publish.publish_ratings(spark, root, out)
+    rejected = read_latest(spark, f"{out}/rejected_feedback")
+    assert {r[0] for r in rejected.select("reject_reason").distinct().collect()} >= {"bad_rating", "unknown_job"}
+    feedback = spark.read.parquet(f"{root}/courier_feedback.parquet").dropDuplicates(["feedback_id"]).count()
+    counted = operations.rating_report(spark, root).where("role = 'courier'").agg(F.sum("n_ratings")).first()[0]
+    assert rejected.where("role = 'courier'").count() + counted == feedback
+
+
+def test_appended_rows_are_appended_once(spark, data_root, tmp_path):
+    root = os.path.join(data_root, "sf0.001")
+    jobs = dispatch.request_intake(spark, root).where("job_id is not null").select("job_id", "restaurant_id", "create_time")
+    cut = dt(2025, 4, 21)
+    publish.append_jobs(spark, jobs.where(F.col("create_time") <= F.lit(cut)), f"{tmp_path}/jobs", cut)
+    added = publish.append_jobs(spark, jobs, f"{tmp_path}/jobs", dt(2025, 4, 28))
+    assert rows(added) == rows(operations.bulk_append(spark, root))
+    assert publish.append_jobs(spark, jobs, f"{tmp_path}/jobs", dt(2025, 4, 29)).count() == 0
+    skipped = Ledger(spark, f"{tmp_path}/jobs").read("skipped_job", "job_id long")
+    assert skipped.count() == 2 * jobs.count() - added.count()
+
+    requests = spark.read.parquet(f"{root}/delivery_requests.parquet")
+    publish.append_staged_requests(spark, requests.where(F.col("received_at") <= F.lit(cut)), f"{tmp_path}/live", dt(2025, 4, 28))
+    added = publish.append_staged_requests(spark, requests, f"{tmp_path}/live", dt(2025, 4, 28))
+    assert added.count() > 0 and rows(added) == rows(operations.staged_request_load(spark, root))
+    assert publish.append_staged_requests(spark, requests, f"{tmp_path}/live", dt(2025, 4, 28)).count() == 0
+
+
+def test_deleted_couriers_and_new_area_ids_reach_all_tables(spark, data_root, tmp_path):
+    root, out = os.path.join(data_root, "sf0.01"), str(tmp_path)
+    first = publish.delete_inactive_couriers(spark, root, out)
+    assert rows(first) == rows(operations.cascade_delete(spark, root))
+    gone = first.where("deleted").select("driver_id")
+    left, located = read_latest(spark, f"{out}/couriers"), read_latest(spark, f"{out}/driver_location")
+    assert left.join(gone, "driver_id", "left_semi").count() == located.join(gone, "driver_id", "left_semi").count() == 0
+    assert located.join(left, "driver_id", "left_anti").count() == 0 and located.count() > 0
+    assert publish.delete_inactive_couriers(spark, root, out).where("deleted").count() == 0
+
+    mapping = spark.range(1, 21).select(F.col("id").alias("old_id"), (F.col("id") + 1000).alias("new_id"))
+    for _ in range(2):
+        publish.rewrite_area_ids(spark, root, out, mapping)
+        for name in ("area_forecasts", "model_runs"):
+            before = spark.read.parquet(f"{root}/{name}.parquet").withColumn("area_id", F.expr("if(area_id <= 20, area_id + 1000, area_id)"))
+            assert rows(read_latest(spark, f"{out}/{name}")) == rows(before)

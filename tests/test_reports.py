@@ -126,7 +126,7 @@ def test_courier_utilisation_hand_worked(spark):
             (1, 2, dt(2025, 1, 1, 11, 30, 30), None, None, None),
             (1, 5, dt(2025, 1, 1, 11, 0, 5), None, None, dt(2025, 1, 1, 11, 0, 30)),
             (2, 4, dt(2024, 12, 31, 23, 58, 0), None, dt(2025, 1, 1, 0, 1, 0), None),
-            (3, 2, dt(2025, 1, 1, 6, 0, 0, None), None, None),  # never collected: over at 8:00
+            (3, 2, dt(2025, 1, 1, 6, 0, 0), None, None, None),  # never collected: over at 8:00
             (3, 3, dt(2025, 1, 1, 5, 0, 0), dt(2025, 1, 1, 6, 30, 0), None, None),
             (None, 3, dt(2025, 1, 1, 9, 0, 0), None, None, None),
         ],
