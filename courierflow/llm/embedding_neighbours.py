@@ -1,16 +1,16 @@
 """Near-duplicate vectors by a pivot-permutation index.
 
-Each vector is described by its nearest reference points, the pivots. Vectors
-that point the same way have nearly the same nearest pivots, so those that share
-enough of them are found in the pivots' inverted lists and compared exactly.
+Each vector is described by its nearest reference points, the pivots. Vectors that
+point the same way have nearly the same nearest pivots. Those that share enough of
+them are retrieved from inverted lists of the pivots, and only they are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,129 +21,175 @@ from courierflow.llm.tables import kept
 LEAST_COSINE = 0.93
 #: Rows from which pivots are drawn, at most; they are chosen by a hash of their id.
 PIVOT_SAMPLE = 4_096
-PIVOTS = 128
 #: Nearest pivots that describe a vector, and how many of them a pair must share.
 NEAREST = 12
 SHARED = 5
-#: Entries of a list that are compared at once; longer lists are dealt out as
-#: pairs of blocks, so a hot pivot never meets in one task.
-BLOCK = 256
-
-
-def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """One row per label and direction: ``id`` (smallest), ``copies`` and the
-    scaled ``unit`` vector. Rows without a label, and vectors that are null,
-    zero or hold anything but finite numbers, are left out."""
-
-    def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, units, labels = [], [], []
-            for i, vector, label in zip(*(batch.column(c).to_pylist() for c in ("vec_id", "embedding", "label")), strict=True):
-                if label is None or not vector or None in vector:
-                    continue
-                x = np.array(vector, dtype=np.float64)
-                top = np.abs(x).max()
-                if np.isfinite(top) and top > 0:
-                    x = x / top
-                    ids.append(i)
-                    units.append((x / np.sqrt(x @ x)).tobytes())
-                    labels.append(label)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(labels, pa.int64()), pa.array(units, pa.binary())], names=["vec_id", "label", "unit"]
-            )
-
-    rows = vectors.select(F.col("vec_id").cast("long"), "embedding", F.col("label").cast("long"))
-    return rows.mapInArrow(scaled, "vec_id long, label long, unit binary")
-
-
-def choose_pivots(classes: DataFrame) -> np.ndarray:
-    """Reference points spread over the data: from a bounded sample, each next
-    one is the vector farthest from those already chosen."""
+#: Entries of a list that meet in one task; longer lists are dealt out as pairs of
+#: blocks, so a hot pivot never meets in one task.
+BLOCK = 1_024
+
+
+def unit_vectors(column: pa.Array) -> pa.Array:
+    """Each vector scaled to length one, as the bytes of its doubles. Null for vectors
+    that are null, empty or zero, or hold anything but finite numbers."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    sizes = np.asarray(column.value_lengths().fill_null(0))
+    rows, units = [np.zeros(0, dtype=np.int64)], [pa.array([], pa.binary())]
+    for size in np.unique(sizes[sizes > 0]).tolist():
+        at = np.flatnonzero(sizes == size)
+        x = column.take(pa.array(at)).flatten().cast(pa.float64()).fill_null(np.nan).to_numpy(zero_copy_only=False).reshape(len(at), size)
+        top = np.abs(x).max(axis=1)
+        usable = np.isfinite(top) & (top > 0)
+        x = x[usable] / top[usable, None]
+        x /= np.sqrt((x * x).sum(axis=1))[:, None]
+        fixed = pa.Array.from_buffers(pa.binary(8 * size), len(x), [None, pa.py_buffer(np.ascontiguousarray(x))])
+        rows.append(at[usable])
+        units.append(fixed.cast(pa.binary()))
+    place = np.full(len(column), -1)
+    place[np.concatenate(rows)] = np.arange(sum(map(len, rows)))
+    return pa.concat_arrays(units).take(pa.array(place, mask=place < 0))
+
+
+class Pivots(NamedTuple):
+    """Reference points in a fixed order, those near to few vectors first."""
+
+    points: np.ndarray
+
+    def nearest(self, units: np.ndarray) -> np.ndarray:
+        """Numbers of each vector's nearest pivots, in the fixed order."""
+        closeness = -(units @ self.points.T)
+        n = min(NEAREST, len(self.points))
+        return np.sort(np.argpartition(closeness, n - 1, axis=1)[:, :n], axis=1)
+
+
+def choose_pivots(classes: DataFrame) -> Pivots:
+    """Pivots spread over the data: from a bounded sample, each next one is the vector
+    farthest from those already chosen. Their number grows with the square root of that
+    of the vectors, up to half of the sample, so that lists grow more slowly than the table."""
     rows = classes.select("unit").orderBy(F.xxhash64("id"), "id").limit(PIVOT_SAMPLE).collect()
     sample = [np.frombuffer(r.unit) for r in rows]
     width = max(map(len, sample), default=0)
     if not width:
-        return np.zeros((0, 0))
+        return Pivots(np.zeros((0, 0)))
     points = np.array([x for x in sample if len(x) == width])
+    wanted = min(len(points), PIVOT_SAMPLE // 2, max(2 * NEAREST, int(4 * classes.count() ** 0.5)))
     chosen, nearest = [0], points @ points[0]
-    while len(chosen) < min(PIVOTS, len(points)):
+    while len(chosen) < wanted:
         chosen.append(int(nearest.argmin()))
         nearest = np.maximum(nearest, points @ points[chosen[-1]])
-    return points[chosen]
-
+    pivots = Pivots(points[chosen])
+    popular = np.bincount(pivots.nearest(points).ravel(), minlength=len(chosen))
+    return Pivots(pivots.points[np.argsort(popular, kind="stable")])
 
-def nearest_pivots(units: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """For each vector, its nearest pivots in order."""
-    return np.argsort(-(units @ pivots.T), axis=1, kind="stable")[:, :NEAREST].astype("<i2")
 
-
-def similar_pairs(classes: DataFrame, pivots: np.ndarray) -> DataFrame:
-    """Pairs (``a``, ``b``) of classes with one label that are similar enough."""
+def pivot_lists(classes: DataFrame, pivots: Pivots) -> DataFrame:
+    """The inverted lists: one row per vector and pivot. Two vectors that share enough
+    pivots also share one of the first few in the fixed order, so only these have lists."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, label, unit in zip(*(batch.column(c).to_pylist() for c in ("id", "label", "unit")), strict=True):
-                x = np.frombuffer(unit)
+            for start in range(0, batch.num_rows, 2_048):
+                part = batch.slice(start, 2_048)
+                units = part.column("unit")
+                sizes = np.array([len(u) // 8 for u in units.to_pylist()])
+                at, pivot, near = [], [], []
+                same = np.flatnonzero(sizes == pivots.points.shape[1])
+                if len(same):
+                    found = pivots.nearest(np.frombuffer(b"".join(units.take(pa.array(same)).to_pylist())).reshape(len(same), -1)).astype("<i4")
+                    first = found[:, : max(1, found.shape[1] - SHARED + 1)]
+                    at += np.repeat(same, first.shape[1]).tolist()
+                    pivot += first.ravel().tolist()
+                    near += [row.tobytes() for row in found for _ in range(first.shape[1])]
                 # Vectors of another length than the pivots share one list for each length.
-                near = nearest_pivots(x[None], pivots)[0] if len(x) == pivots.shape[1] else np.array([-len(x)], dtype="<i4")
-                n = len(near)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([v] * n, t) for v, t in ((i, pa.int64()), (label, pa.int64()), (unit, pa.binary()), (near.astype("<i4").tobytes(), pa.binary()))]
-                    + [pa.array(near.astype(np.int32))],
-                    names=["id", "label", "unit", "near", "pivot"],
-                )
-
-    lists = kept(classes.select("id", "label", "unit").mapInArrow(listed, "id long, label long, unit binary, near binary, pivot int"), "pivot-lists")
+                for i in np.flatnonzero(sizes != pivots.points.shape[1]).tolist():
+                    at.append(i)
+                    pivot.append(-int(sizes[i]))
+                    near.append(np.array([pivot[-1]], dtype="<i4").tobytes())
+                columns = [part.column(c).take(pa.array(at, pa.int64())) for c in ("id", "label", "copies", "unit")]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(near, pa.binary()), pa.array(pivot, pa.int32())], names=["id", "label", "copies", "unit", "near", "pivot"])
+
+    return classes.select("id", "label", "copies", "unit").mapInArrow(listed, "id long, label long, copies long, unit binary, near binary, pivot int")
+
+
+def retrieved(near: np.ndarray, pivot: int) -> np.ndarray:
+    """Which pairs share enough pivots, of which ``pivot`` is the first in the fixed
+    order: each pair is retrieved from one list only."""
+    known, column = np.unique(near, return_inverse=True)
+    has = np.zeros((len(near), len(known)), dtype=np.float32)
+    has[np.arange(len(near))[:, None], column.reshape(near.shape)] = 1
+    earlier = has[:, known < pivot]
+    return (has @ has.T >= min(SHARED, near.shape[1])) & (earlier @ earlier.T == 0)
+
+
+def _compare(group: pa.Table) -> pa.Table:
+    """Links within a list, added up: for each vector that has any, how many rows it
+    links with here and the smallest id that it reaches."""
+    pivot, low, high = (group[c][0].as_py() for c in ("pivot", "low", "high"))
+    ids, own = group["id"].to_numpy(), group["own"].to_numpy()
+    near = np.frombuffer(b"".join(group["near"].to_pylist()), dtype="<i4").reshape(len(ids), -1)
+    pairs = retrieved(near, pivot)
+    np.fill_diagonal(pairs, False)
+    if low != high:
+        pairs &= own[:, None] != own[None, :]
+    some = np.flatnonzero(pairs.any(axis=1))
+    ids, pairs = ids[some], pairs[np.ix_(some, some)]
+    units = np.frombuffer(b"".join(group["unit"].take(pa.array(some)).to_pylist())).reshape(len(some), -1) if len(some) else np.zeros((0, 1))
+    linked = pairs & (units @ units.T >= LEAST_COSINE)
+    others = linked @ group["copies"].to_numpy()[some]
+    least, before = ids, None
+    while before is None or (least != before).any():
+        before = least
+        least = np.minimum(least, np.where(linked, least[None, :], np.iinfo(np.int64).max).min(axis=1, initial=np.iinfo(np.int64).max))
+    found = others > 0
+    return pa.table({"id": ids[found], "others": others[found].astype(np.int64), "least": least[found]})
+
+
+def links(classes: DataFrame, pivots: Pivots) -> DataFrame:
+    """``id, others, least`` of the classes that are linked, in one row for each list."""
+    lists = kept(pivot_lists(classes, pivots), "pivot-lists")
     blocks = lists.groupBy("label", "pivot").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = (
         lists.join(blocks, ["label", "pivot"])
         .withColumn("own", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .select("id", "label", "pivot", "unit", "near", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
     )
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        pivot, low, high = (int(rows[c].iloc[0]) for c in ("pivot", "low", "high"))
-        own, ids = rows.own.to_numpy(), rows.id.to_numpy()
-        units = np.stack([np.frombuffer(x) for x in rows.unit])
-        near = np.stack([np.frombuffer(x, dtype="<i4") for x in rows.near])
-        fits = units @ units.T >= LEAST_COSINE
-        fits &= ids[:, None] < ids[None, :]
-        if low != high:
-            fits &= own[:, None] != own[None, :]
-        a, b = np.nonzero(fits)
-        if near.shape[1] > 1:  # a pair counts in the first list that both are in
-            common = (near[a][:, :, None] == near[b][:, None, :]).any(axis=2)
-            first = np.where(common, near[a], np.iinfo(np.int32).max).min(axis=1)
-            found = (common.sum(axis=1) >= min(SHARED, near.shape[1])) & (first == pivot)
-            a, b = a[found], b[found]
-        return pd.DataFrame({"a": ids[a], "b": ids[b]})
-
-    return dealt.groupBy("label", "pivot", "low", "high").applyInPandas(compare, "a long, b long")
+    return dealt.drop("blocks", "other").groupBy("label", "pivot", "low", "high").applyInArrow(_compare, "id long, others long, least long")
 
 
 def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     """Link vectors of one label whose cosine is at least 0.93.
 
-    Takes ``vec_id, embedding, label``. Returns per row ``vec_id, n_links`` (other
-    rows linked directly), ``component_id`` (smallest linked id) and ``kept``.
-    Equal directions are one class, so copies are never paired up; a vector
-    that can't be compared links with nothing.
+    Takes ``vec_id, embedding, label``. Returns for each row ``vec_id, n_links`` (other
+    rows linked directly), ``component_id`` (smallest linked id) and ``kept``. Equal
+    directions are one class, so copies are never paired up. Rows without a label or id and
+    vectors that are null, zero or hold anything but finite numbers link with nothing.
+    Rows that repeat an id are rows like others, and link if their vectors do.
     """
-    rows = kept(usable_vectors(vectors), "unit-vectors")
-    classes = kept(rows.groupBy("label", "unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vector-classes")
-    links = kept(similar_pairs(classes, choose_pivots(classes)), "vector-links")
-    both = links.union(links.select("b", "a"))
-    reached = both.join(classes.select(F.col("id").alias("b"), "copies"), "b").groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("others"))
-    found = (
-        classes.join(reached, "id", "left")
-        .join(connected_components(links), "id", "left")
-        .select("label", "unit", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
-    )
-    found = rows.join(found, ["label", "unit"]).select("vec_id", "n_links", "component_id")
+
+    def scaled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("vec_id"), batch.column("label"), unit_vectors(batch.column("embedding"))], names=["vec_id", "label", "unit"])
+
+    columns = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("long"), "embedding")
+    rows = columns.mapInArrow(scaled, "vec_id long, label long, unit binary")
+    rows = kept(rows.withColumn("unit", F.expr("if(vec_id is null or label is null, null, unit)")), "unit-vectors")
+    usable = rows.where("unit is not null")
+    classes = kept(usable.groupBy("label", "unit").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vector-classes")
+    # Rows that repeat an id with another vector may share it as their smallest id.
+    names = classes.groupBy("id").count().where("count > 1")
+    if not names.isEmpty():
+        classes = kept(classes.withColumn("vec_id", F.col("id")).withColumn("id", F.xxhash64("label", "unit")), "vector-classes")
+    else:
+        classes = classes.withColumn("vec_id", F.col("id"))
+    found = kept(links(classes, choose_pivots(classes)), "vector-links")
+    reached = found.groupBy("id").agg(F.sum("others").alias("others"))
+    groups = connected_components(found.select(F.col("id").alias("a"), F.col("least").alias("b")))
+    joined = classes.join(reached, "id", "left").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    smallest = joined.groupBy("component").agg(F.min("vec_id").alias("component_id"))
+    known = joined.join(smallest, "component").select("label", "unit", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"), "component_id")
     return (
-        vectors.select(F.col("vec_id").cast("long"))
-        .join(found, "vec_id", "left")
+        rows.join(known, ["label", "unit"], "left")
         .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
         .withColumn("kept", F.col("vec_id") == F.col("component_id"))
     )

@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
-from courierflow.llm.embedding_neighbours import near_duplicate_vectors
+from courierflow.llm.embedding_neighbours import near_duplicate_vectors, retrieved
 from courierflow.llm.perspectives import rotate_perspectives
 from courierflow.llm.piece_tokens import PieceTokens, encode_pieces
 from courierflow.llm.sharding import balanced_shards
@@ -101,3 +102,22 @@ def test_similar_vectors_equal_brute_force(spark, spread):
     assert set(got) == set(want) and all(got[i].n_links <= want[i] for i in want)
     assert sum(r.n_links for r in got.values()) >= 0.98 * sum(want.values()) > 0
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>, label int")).count() == 0
+
+
+def test_repeated_rows_and_rows_without_label_or_id(spark):
+    east, north, near_east = [1.0, 0.0, 0.0], [0.0, 2.0, 0.0], [1.0, 0.1, 0.0]
+    rows = [(7, east, 1)] * 3 + [(8, north, 1), (8, near_east, 1), (9, north, 1), (5, east, None), (None, east, 1), (6, [1.0], 1), (4, [2.0], 1)]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").withColumn("n_links", F.lit("mine")))
+    want = [(7, 3, 7)] * 3 + [(8, 3, 7), (8, 1, 8), (9, 1, 8), (5, 0, 5), (None, 0, None), (6, 1, 4), (4, 1, 4)]
+    assert sorted((tuple(r)[:3] for r in found.collect()), key=str) == sorted(want, key=str)
+
+
+def test_retrieved_pairs_share_enough_pivots_and_come_from_one_list():
+    rng = np.random.default_rng(5)
+    near = np.sort(np.array([rng.choice(30, 12, replace=False) for _ in range(80)]), axis=1)
+    times = np.zeros((80, 80), dtype=int)
+    for pivot in range(30):
+        members = np.flatnonzero((near[:, :8] == pivot).any(axis=1))  # the lists that a vector is in
+        times[np.ix_(members, members)] += retrieved(near[members], pivot)
+    shared = np.array([[len(set(a) & set(b)) for b in near] for a in near])
+    assert ((shared >= 5).astype(int) == times).all()
