@@ -191,8 +191,9 @@ def forecast_refresh(spark: SparkSession, root: str, as_of: datetime = END, min_
     """One scheduled pass: forecasts for every closed, unforecast hour of the
     zones that have or qualify for a model."""
     d = Delivery(spark, root)
-    work = forecast_ops.unforecast_hours(d.series, _stored(d), as_of, 1)
-    return model_ops.refresh_forecasts(d.series, work, d.table("model_runs"), min_rows)
+    series = d.series.checkpoint()
+    work = forecast_ops.unforecast_hours(series, _stored(d), as_of, 1)
+    return model_ops.refresh_forecasts(series, work, model_ops.chosen_rules(series, d.table("model_runs"), min_rows))
 
 
 def forecast_backfill(spark: SparkSession, root: str, end: datetime = END, min_rows: int = 1000) -> DataFrame:

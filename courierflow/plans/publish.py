@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courierflow.operators import areas as area_ops
@@ -173,10 +173,6 @@ def append_forecasts(spark: SparkSession, store: str, rows: DataFrame, refused:
     return decided
 
 
-def _latest_models(spark: SparkSession, models: str) -> DataFrame | None:
-    return read_latest(spark, models, MODEL)
-
-
 def run_forecast_refresh(
     spark: SparkSession,
     root: str,
@@ -185,20 +181,22 @@ def run_forecast_refresh(
     search_log: str,
     as_of: datetime = END,
     min_rows: int = 1000,
+    series: DataFrame | None = None,
 ) -> DataFrame:
     """One scheduled forecast pass over all zones, with its writes.
 
-    1. Zones that qualify and have no model get a model search: a start row
-       is logged, the rules are backtested on the training slice, the chosen
-       rule is saved as the zone's model, and an end row is logged.
-    2. Every closed hour of the participating zones whose next hour has no
-       stored forecast is forecast and appended through the store's
-       first-write-wins rule (the store starts from the recorded forecasts).
-    3. Each zone's model state (trailing four weeks of counts and the last
-       hour seen) is saved after its forecasts, as a new model snapshot.
-
-    A rerun adds no forecasts; a pass stopped after step 2 resumes at step 3
-    with the same rows, since forecasts look only backward.
+    1. Zones that qualify and have no model get a model search: a start row is logged,
+       the rules are backtested, and an end row is logged.
+    2. Each zone resumes from its saved model, which holds the trailing hours that
+       forecasts depend on, and takes only later hours from ``series`` (the stored
+       demand series; by default it is built from the requests). Every closed hour whose
+       next hour has no stored forecast is forecast by the zone's own rule and appended
+       through the store's first-write-wins rule (the store starts from the recorded
+       forecasts).
+    3. The models are saved with the hours they have now seen, as a new snapshot.
+
+    A rerun adds no forecasts. A pass stopped before step 3 is made up for by the next
+    one: it resumes from the models before it and forecasts what is still missing.
     Returns the forecasts appended by this pass.
     """
     d = Delivery(spark, root)
@@ -209,49 +207,34 @@ def run_forecast_refresh(
     runs = d.table("model_runs")
     if _exists(spark, search_log):
         runs = runs.unionByName(spark.read.schema(TABLES["model_runs"]).parquet(search_log))
-    saved = _latest_models(spark, models)
+    saved = read_latest(spark, models, MODEL)
+    if saved is None:
+        saved = spark.createDataFrame([], MODEL)
 
-    fresh = model_ops.trainable_areas(d.series, runs, min_rows).select("area_id")
-    if saved is not None:
-        fresh = fresh.join(saved.select("area_id"), "area_id", "left_anti")
-    fresh = fresh.checkpoint()
+    closed = (d.series if series is None else series).where(F.col("start_hour") < F.date_trunc("hour", F.lit(as_of))).checkpoint()
+    unsaved = closed.join(saved, "area_id", "left_anti")
+    fresh = model_ops.trainable_areas(unsaved, runs, min_rows).select("area_id").checkpoint()
     next_run = runs.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0]
-    numbered = fresh.select(
-        "area_id", (F.lit(next_run) + F.row_number().over(Window.orderBy("area_id")) * 2 - 1).alias("run_id")
-    )
-    log_cols = ("run_id", "area_id", "row_created", "in_progress")
-    numbered.select("run_id", "area_id", F.lit(as_of).alias("row_created"), F.lit(True).alias("in_progress")).select(
-        *log_cols
-    ).write.mode("append").parquet(search_log)
-    searched = model_ops.model_selection(
-        demand_ops.training_slice(d.series.join(fresh, "area_id", "left_semi"), min_rows)
-    ).select(
-        "area_id",
-        F.create_map(F.lit("searched"), F.lit(1.0), F.lit("backtest_error"), F.col("error")).alias("_search"),
-    ).checkpoint()
-    numbered.select(
-        (F.col("run_id") + 1).alias("run_id"), "area_id", F.lit(as_of).alias("row_created"), F.lit(False).alias("in_progress")
-    ).write.mode("append").parquet(search_log)
-    runs = d.table("model_runs").unionByName(spark.read.schema(TABLES["model_runs"]).parquet(search_log)).dropDuplicates(
-        ["run_id"]
-    )
+    numbered = fresh.select("area_id", (F.lit(next_run) + F.row_number().over(Window.orderBy("area_id")) * 2 - 1).alias("run_id"))
 
-    work = forecast_ops.unforecast_hours(d.series, stored, as_of, 1)
-    new = model_ops.refresh_forecasts(d.series, work, runs, min_rows)
+    def log(run: Column, running: bool) -> None:
+        rows = numbered.select(run.alias("run_id"), "area_id", F.lit(as_of).alias("row_created"), F.lit(running).alias("in_progress"))
+        rows.write.mode("append").parquet(search_log)
+
+    log(F.col("run_id"), True)
+    new_rules = model_ops.chosen_rules(unsaved, runs, min_rows).join(saved, "area_id", "left_anti")
+    rules = saved.select("area_id", "kind", F.col("params")["backtest_error"].alias("error")).unionByName(new_rules).checkpoint()
+    log(F.col("run_id") + 1, False)
+
+    history = model_ops.resumed_history(closed, saved).checkpoint()
+    work = forecast_ops.unforecast_hours(history.where("is_new"), stored, as_of, 1)
+    new = model_ops.refresh_forecasts(history, work, rules)
     rows = new.select(
         F.xxhash64("area_id", "start_hour").alias("forecast_id"), "area_id", "start_hour", "predicted_value",
         F.lit(as_of).alias("written_at"),
     )
     decided = append_forecasts(spark, store, rows)
-
-    areas = model_ops.participating_areas(d.series, runs, min_rows)
-    states = model_ops.model_states(d.series, areas, as_of).join(searched, "area_id", "left").select(
-        "area_id", "kind",
-        F.map_concat("params", F.coalesce("_search", F.create_map().cast("map<string,double>"))).alias("params"),
-        "state", "last_hour",
-    )
-    snapshot = states if saved is None else maint_ops.model_state_upsert(saved, states)
-    write_version(snapshot, models)
+    write_version(maint_ops.model_state_upsert(saved, model_ops.model_states(history, rules)), models)
     return decided.filter("accepted").select("area_id", "start_hour", "predicted_value")
 
 

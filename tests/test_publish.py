@@ -3,9 +3,12 @@ resumable forecast refresh."""
 
 import os
 from datetime import datetime as dt
+from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
+from courierflow.operators import models
 from courierflow.plans import demand, publish
 from courierflow.sources import versions
 
@@ -50,3 +53,37 @@ def test_backfill_resumes_and_matches_one_pass(spark, data_root, tmp_path):
     one = [str(tmp_path / n) for n in ("store1", "models1", "log1")]
     publish.run_forecast_refresh(spark, root, *one, moments[-1], 1000)
     assert sorted(tuple(r) for r in stored.collect()) == sorted(tuple(r) for r in spark.read.parquet(one[0]).collect())
+
+
+def test_resumed_pass_needs_only_new_hours_and_keeps_the_chosen_rule(spark, data_root, tmp_path):
+    root = os.path.join(data_root, "sf0.01")
+    series = demand.hourly_demand_build(spark, root).checkpoint()
+    first, last = dt(2025, 4, 20), dt(2025, 4, 28)
+    paths = [[str(tmp_path / f"{n}-{i}") for n in ("store", "models", "log")] for i in range(2)]
+    publish.run_forecast_refresh(spark, root, *paths[0], first, 900, series)
+    rules = {r.area_id: r for r in versions.read_latest(spark, paths[0][1]).collect()}
+    # Hours seen by the first pass are wrong now; the second doesn't look at them.
+    wrong = F.when(F.col("start_hour") < F.lit(first), 10_000).otherwise(F.col("count_of_jobs")).cast("long")
+    resumed = publish.run_forecast_refresh(spark, root, *paths[0], last, 900, series.withColumn("count_of_jobs", wrong))
+    assert resumed.count() > 0 and resumed.where("predicted_value > 5000").count() == 0
+    again = {r.area_id: r for r in versions.read_latest(spark, paths[0][1]).collect()}
+    assert rules and all(again[a].kind == r.kind and again[a].params == r.params for a, r in rules.items())
+
+    once = publish.run_forecast_refresh(spark, root, *paths[1], last, 900, series)  # nothing saved before
+    later = once.where(F.col("start_hour") > F.lit(first))
+    assert sorted(tuple(r) for r in resumed.collect() if r.area_id in rules) == sorted(tuple(r) for r in later.collect() if r.area_id in rules)
+
+
+def test_areas_are_forecast_by_their_own_rule(spark):
+    hours = [dt(2025, 3, 3) + timedelta(hours=h) for h in range(400)]
+    history = spark.createDataFrame([(a, h, i % 50 + a) for a in range(1, 6) for i, h in enumerate(hours)], "area_id long, start_hour timestamp, count_of_jobs long")
+    kinds = ["persistence", "seasonal_24", "seasonal_168", "mean_24", "seasonal_mean"]
+    rules = spark.createDataFrame(list(enumerate(kinds, 1)), "area_id long, kind string")
+    found = {(r.area_id, r.start_hour): float(r.predicted_value) for r in models.rule_forecast(history, rules).collect()}
+    count = lambda i, a: i % 50 + a
+    for i in (3, 200, 399):
+        day = [count(j, 0) for j in range(max(0, i - 23), i + 1)]
+        mean = sum(day) / len(day)
+        weeks = [count(i + 1 - 168 * w, 0) for w in (1, 2, 3, 4) if i + 1 - 168 * w >= 0]
+        want = [count(i, 1), count(i - 23, 2) if i >= 23 else mean + 2, count(i - 167, 3) if i >= 167 else mean + 3, mean + 4, (sum(weeks) / len(weeks) if weeks else mean) + 5]
+        assert [found[a, hours[i] + timedelta(hours=1)] for a in range(1, 6)] == pytest.approx(want, abs=1e-6)
