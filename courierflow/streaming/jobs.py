@@ -6,7 +6,7 @@ restart neither loses nor repeats input) and writes to a sink folder. Static
 dimensions (restaurants, zones, couriers) are joined stream-static.
 
 * request intake: state-store dedup on request_id (any lateness), then the
-  batch intake rules; file sink with exactly-once commit log.
+  batch intake rules; jobs and rejects are appended to their own tables.
 * hourly demand: intake, restaurant zone, then a streaming count per zone and
   pickup hour in update mode; each micro-batch's changed counts are appended
   under their batch id, and the newest count per key wins on read.
@@ -32,7 +32,8 @@ from courierflow.operators import demand as demand_ops
 from courierflow.operators import intake as intake_ops
 from courierflow.operators import jobs as job_ops
 from courierflow.operators.placement import AreaIndex
-from courierflow.schemas import TABLES
+from courierflow.plans.publish import append_forecasts
+from courierflow.schemas import PREDICTIONS, TABLES
 
 
 def source(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
@@ -51,15 +52,33 @@ def _run(writer, checkpoint: str) -> None:
 def stream_request_intake(
     spark: SparkSession, landing: str, restaurants: DataFrame, index: AreaIndex, checkpoint: str, sink: str
 ) -> None:
-    """Load every arriving request once (state-store dedup on request_id) and
-    append its intake row (job or reject) to the sink."""
+    """Load every arriving request once (state-store dedup on request_id). Accepted ones
+    are appended to the address, customer, job detail and job tables under ``sink``,
+    rejected ones with their reason to ``rejected_requests``."""
     stream = source(spark, landing, "delivery_requests")
-    rows = intake_ops.request_intake(stream, restaurants, index).select(*intake_ops.INTAKE_COLUMNS)
-    _run(rows.writeStream.format("parquet").option("path", sink).outputMode("append"), checkpoint)
+    rows = intake_ops.request_intake(stream, restaurants, index)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # the tables must not each run the stream's state again
+        accepted = job_ops.accepted_jobs(batch).select(*intake_ops.INTAKE_COLUMNS)
+        for name, table in {"accepted_requests": accepted, **intake_ops.intake_tables(batch)}.items():
+            _write_batch(f"{sink}/{name}")(table, batch_id)
+        batch.unpersist()
+
+    _run(rows.writeStream.outputMode("append").foreachBatch(write), checkpoint)
+
+
+def read_stream_table(spark: SparkSession, sink: str, name: str, key: str) -> DataFrame:
+    """One of the tables that the intake stream appends to. Rows that a batch repeated
+    after a stop are read once."""
+    return spark.read.parquet(f"{sink}/{name}").dropDuplicates([key]).drop("batch_id")
 
 
 def read_request_intake(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink)
+    """All requests loaded so far, accepted or not."""
+    accepted = read_stream_table(spark, sink, "accepted_requests", "request_id")
+    rejected = read_stream_table(spark, sink, "rejected_requests", "request_id")
+    return accepted.unionByName(rejected, allowMissingColumns=True).select(*intake_ops.INTAKE_COLUMNS)
 
 
 def _write_batch(sink: str):
@@ -364,18 +383,25 @@ def _forecast_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
         yield pd.DataFrame(rows, columns=["area_id", "start_hour", "predicted_value"])
 
 
-def stream_forecasts(spark: SparkSession, closed_hours: str, checkpoint: str, sink: str) -> None:
-    """Next-hour forecasts from the closed-hours stream, per zone, with the
-    trailing history in state so a restart never repeats a forecast."""
+def stream_forecasts(spark: SparkSession, closed_hours: str, checkpoint: str, store: str) -> None:
+    """Next-hour forecasts from the closed-hours stream, per zone, with the trailing
+    history in state. They are appended to the forecast store under ``store``, where the
+    first write of an hour wins, so a batch repeated after a stop adds nothing."""
     schema = "area_id long, start_hour timestamp, count_of_jobs long"
     hours = spark.readStream.schema(schema).parquet(closed_hours)
     out = hours.groupBy("area_id").applyInPandasWithState(
         _forecast_step, FORECAST_OUT, FORECAST_STATE, "append", GroupStateTimeout.NoTimeout
     )
-    _run(out.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint)
 
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(
+            F.xxhash64("area_id", "start_hour").alias("forecast_id"), "area_id", "start_hour",
+            F.col("predicted_value").cast("decimal(18,6)").alias("predicted_value"), F.current_timestamp().alias("written_at"),
+        )
+        append_forecasts(spark, store, rows)
+
+    _run(out.writeStream.outputMode("append").foreachBatch(append), checkpoint)
 
-def read_forecasts(spark: SparkSession, sink: str) -> DataFrame:
-    df = spark.read.parquet(sink)
-    return df.select("area_id", "start_hour", F.col("predicted_value").cast("decimal(18,6)").alias("predicted_value"))
 
+def read_forecasts(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(PREDICTIONS).parquet(store)
