@@ -135,6 +135,24 @@ def _with_area(states: DataFrame, restaurant_places: DataFrame) -> DataFrame:
     )
 
 
+def weekly_settlement(states: DataFrame, jobs: DataFrame, pricing: DataFrame) -> DataFrame:
+    """What couriers and restaurants owe each other per week of delivery: the restaurant
+    owes the courier the job's worth, and the courier owes it the cash collected at the
+    door. Each delivered job counts once for either party, with opposite balances."""
+    delivered = states.filter("status_id = 4 and driver_id is not null and end_time is not null")
+    money = jobs.select("job_id", F.when(F.col("prepaid"), 0).otherwise(F.col("payment_due")).alias("cash"))
+    paid = delivered.join(money, "job_id").join(pricing.select("job_id", "estimated_worth"), "job_id")
+    parties = F.array(
+        F.struct(F.lit("courier").alias("role"), F.col("driver_id").alias("party_id"), F.lit(1).alias("sign")),
+        F.struct(F.lit("restaurant").alias("role"), F.col("restaurant_id").alias("party_id"), F.lit(-1).alias("sign")),
+    )
+    rows = paid.select(F.date_trunc("week", "end_time").alias("week_start"), F.inline(parties), F.coalesce("cash", F.lit(0)).alias("cash"), F.col("estimated_worth").alias("worth"))
+    sums = {"worth": F.sum("worth"), "cash": F.sum("cash"), "balance": F.sum((F.col("worth") - F.col("cash")) * F.col("sign"))}
+    return rows.groupBy("week_start", "role", "party_id").agg(
+        F.count(F.lit(1)).alias("n_jobs"), *(total.cast("decimal(15,2)").alias(name) for name, total in sums.items())
+    )
+
+
 def job_lifecycle_durations(states: DataFrame, restaurant_places: DataFrame) -> DataFrame:
     """Service levels per restaurant area and day of creation."""
     d = states.filter(

@@ -3,8 +3,8 @@
 A :class:`Delivery` object loads each source table once with its declared
 schema and memoises the derived plans (accepted areas, the area index,
 intake, job states, positions, pricing, the demand series), so one query
-that uses several of them reuses the same exchanges. Nothing here is
-materialised except the small area index row count.
+that uses several of them reuses the same exchanges. Only accepted jobs are
+materialised, as job states read them several times.
 """
 
 from __future__ import annotations

@@ -55,6 +55,13 @@ def courier_daily_earnings(spark: SparkSession, root: str, as_of: datetime = END
     return report_ops.courier_daily_earnings(d.states(as_of), d.pricing())
 
 
+def weekly_settlement(spark: SparkSession, root: str, as_of: datetime = END) -> DataFrame:
+    """Delivery pay against cash collected, per week, courier and restaurant."""
+    d = Delivery(spark, root)
+    details = d.job_details
+    return report_ops.weekly_settlement(d.states(as_of), details, d.pricing())
+
+
 def job_lifecycle_durations(spark: SparkSession, root: str, as_of: datetime = END) -> DataFrame:
     """Accept, collect and deliver times of delivered jobs per zone and day."""
     d = Delivery(spark, root)

@@ -22,6 +22,7 @@ from courierflow.operators import locations as location_ops
 from courierflow.operators import maintenance as maint_ops
 from courierflow.operators import models as model_ops
 from courierflow.plans.catalog import END, Delivery
+from courierflow.plans.operations import weekly_settlement
 from courierflow.schemas import JOB, MODEL, PREDICTIONS, REFERENCES, TABLES
 from courierflow.sources.ledger import Ledger
 from courierflow.sources.tables import read_table
@@ -92,6 +93,15 @@ def publish_quality_report(spark: SparkSession, root: str, out: str) -> None:
     write_version(maint_ops.constraint_report({n: d.table(n) for n in TABLES}), f"{out}/quality_report")
 
 
+def publish_settlement(spark: SparkSession, root: str, out: str, as_of: datetime = END) -> None:
+    """The weekly settlement. It is only written if the balances of each week add up to 0."""
+    rows = weekly_settlement(spark, root, as_of).checkpoint()
+    off = rows.groupBy("week_start").agg(F.sum("balance").alias("off")).where("off != 0").first()
+    if off is not None:
+        raise ValueError(f"balances of the week from {off.week_start} add up to {off.off}, not 0")
+    write_version(rows, f"{out}/weekly_settlement")
+
+
 def publish_customers(spark: SparkSession, root: str, out: str) -> None:
     """Linked address and customer tables of all requests, and refused customers."""
     d = Delivery(spark, root)

@@ -125,3 +125,18 @@ FROM (
 )
 WHERE rating BETWEEN 1 AND 5 AND party_id IS NOT NULL GROUP BY role, party_id""",
 )
+
+SETTLEMENT = _q(
+    states("st", END) + """,
+paid AS (
+  SELECT date_trunc('week', s.end_time) AS week_start, s.driver_id, s.restaurant_id, p.estimated_worth AS worth,
+    CASE WHEN j.prepaid THEN 0 ELSE j.payment_due END AS cash
+  FROM st s JOIN jobs j USING (job_id) JOIN pricing p USING (job_id)
+  WHERE s.status_id = 4 AND s.driver_id IS NOT NULL AND s.end_time IS NOT NULL
+)""",
+    """
+SELECT week_start, 'courier' AS role, driver_id AS party_id, count(*) AS n_jobs, sum(worth) AS worth, sum(cash) AS cash, sum(worth) - sum(cash) AS balance
+FROM paid GROUP BY ALL
+UNION ALL
+SELECT week_start, 'restaurant', restaurant_id, count(*), sum(worth), sum(cash), sum(cash) - sum(worth) FROM paid GROUP BY ALL""",
+)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from compare import diff, duckdb_rows, spark_rows
 from courierflow.plans import demand, dispatch, loads, operations, publish
-from courierflow.plans.reference_sql_jobs import CUSTOMERS, DAILY_LOADS, PURGED_ROWS, RATINGS
+from courierflow.plans.reference_sql_jobs import CUSTOMERS, DAILY_LOADS, PURGED_ROWS, RATINGS, SETTLEMENT
 from courierflow.schemas import INTAKE_ROWS, REQUEST_ROWS, SERIES, TABLES
 from courierflow.sources.ledger import Ledger
 from courierflow.sources.versions import read_latest
@@ -126,3 +126,20 @@ def test_deleted_couriers_and_new_area_ids_reach_all_tables(spark, data_root, tm
         for name in ("area_forecasts", "model_runs"):
             before = spark.read.parquet(f"{root}/{name}.parquet").withColumn("area_id", F.expr("if(area_id <= 20, area_id + 1000, area_id)"))
             assert rows(read_latest(spark, f"{out}/{name}")) == rows(before)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_settlement_equals_reference_sql_and_adds_up(spark, data_root, tmp_path, folder):
+    root = os.path.join(data_root, folder)
+    got = spark_rows(operations.weekly_settlement(spark, root))
+    assert len(got) and diff(got, duckdb_rows(root, SETTLEMENT), list(got.columns)) is None
+    publish.publish_settlement(spark, root, str(tmp_path))
+    assert read_latest(spark, f"{tmp_path}/weekly_settlement").agg(F.sum("balance")).first()[0] == 0
+
+
+def test_settlement_that_does_not_add_up_is_not_written(spark, tmp_path, monkeypatch):
+    wrong = spark.createDataFrame([(dt(2025, 3, 3), "courier", 1, 5)], "week_start timestamp, role string, party_id long, balance long")
+    monkeypatch.setattr(publish, "weekly_settlement", lambda *_: wrong)
+    with pytest.raises(ValueError, match="add up to 5"):
+        publish.publish_settlement(spark, "unused", str(tmp_path))
+    assert not os.listdir(tmp_path)
