@@ -77,6 +77,7 @@ def stream_unclaimed_jobs(
     checkpoint: str,
     sink: str,
     wait_min: int = 10,
+    files_per_batch: int = 1,
 ) -> None:
     """Follow ``delivery_requests``, ``courier_claims`` and ``job_events`` in the folders
     that ``landings`` names, and append each change of a job's alert to ``sink``. After a
@@ -89,13 +90,13 @@ def stream_unclaimed_jobs(
         return rows.select(*columns).withColumn("late_from", late_from).withWatermark("late_from", f"{LATE_DAYS} days")
 
     # Retries of a request need no removal: the state takes them as the same job.
-    requests = source(spark, landings["delivery_requests"], "delivery_requests")
+    requests = source(spark, landings["delivery_requests"], "delivery_requests", files_per_batch)
     jobs = job_ops.accepted_jobs(intake_ops.request_intake(requests, restaurants, index, distinct=False))
-    claims = job_ops.resolved_claims(source(spark, landings["courier_claims"], "courier_claims"), couriers, distinct=False)
-    events = source(spark, landings["job_events"], "job_events").where("is_override or status_id = 5")
+    claims = job_ops.resolved_claims(source(spark, landings["courier_claims"], "courier_claims", files_per_batch), couriers, distinct=False)
+    events = source(spark, landings["job_events"], "job_events", files_per_batch).where("is_override or status_id = 5")
     rows = timed(jobs, "create_time", "restaurant_id").unionByName(timed(claims.where("driver_id is not null"), "claimed_at")).unionByName(timed(events, "event_time"))
     out = rows.groupBy("job_id").applyInPandasWithState(_alert_step(wait_min * 60_000), ALERT_OUT, ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    _run(out.writeStream.outputMode("append").foreachBatch(_write_batch(sink)), checkpoint)
+    _run(spark, out.writeStream.outputMode("append").foreachBatch(_write_batch(sink)), checkpoint)
 
 
 def read_unclaimed_jobs(spark: SparkSession, sink: str, restaurant_places: DataFrame, as_of: datetime, wait_min: int = 10) -> DataFrame:

@@ -10,11 +10,10 @@ dimensions (restaurants, zones, couriers) are joined stream-static.
 * hourly demand: intake, restaurant zone, then a streaming count per zone and
   pickup hour in update mode; each micro-batch's changed counts are appended
   under their batch id, and the newest count per key wins on read.
-* courier positions: per-courier state kept by ``applyInPandasWithState``
-  with an event-time timeout that forgets couriers silent for the expiry.
+* courier positions: a streaming maximum per courier, whose watermark forgets
+  couriers silent for the expiry.
 * job states: per-job state holds the job's few lifecycle steps (only its
-  first eligible claim), refolded in time order whenever a late step arrives,
-  and dropped once the watermark passes the allowed lateness.
+  first eligible claim), refolded in time order whenever a late step arrives.
 * closed hours and forecasts: per-zone state emits each pickup hour once it
   has closed (zeros included) and a second query turns closed hours into
   next-hour forecasts with the seasonal-mean rule, resuming from state.
@@ -37,12 +36,21 @@ from courierflow.schemas import PREDICTIONS, TABLES
 
 
 def source(spark: SparkSession, path: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the files arriving in ``path``, in arrival order."""
+    """A stream of the files arriving in ``path``, in arrival order. A micro-batch takes
+    ``files_per_batch`` of them: let it grow with the number of files that arrive together."""
     return spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _run(writer, checkpoint: str) -> None:
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def _run(spark: SparkSession, writer, checkpoint: str) -> None:
+    """Process all that has arrived. A new stream splits its state by the session's cores:
+    every micro-batch opens and commits each part, however few rows it brings."""
+    shuffles = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(shuffles)
+    spark.conf.set(shuffles, min(int(usual), spark.sparkContext.defaultParallelism))
+    try:
+        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(shuffles, usual)
     q.awaitTermination()
 
 
@@ -50,12 +58,13 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def stream_request_intake(
-    spark: SparkSession, landing: str, restaurants: DataFrame, index: AreaIndex, checkpoint: str, sink: str
+    spark: SparkSession, landing: str, restaurants: DataFrame, index: AreaIndex, checkpoint: str, sink: str,
+    files_per_batch: int = 1,
 ) -> None:
     """Load every arriving request once (state-store dedup on request_id). Accepted ones
     are appended to the address, customer, job detail and job tables under ``sink``,
     rejected ones with their reason to ``rejected_requests``."""
-    stream = source(spark, landing, "delivery_requests")
+    stream = source(spark, landing, "delivery_requests", files_per_batch)
     rows = intake_ops.request_intake(stream, restaurants, index)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -65,7 +74,7 @@ def stream_request_intake(
             _write_batch(f"{sink}/{name}")(table, batch_id)
         batch.unpersist()
 
-    _run(rows.writeStream.outputMode("append").foreachBatch(write), checkpoint)
+    _run(spark, rows.writeStream.outputMode("append").foreachBatch(write), checkpoint)
 
 
 def read_stream_table(spark: SparkSession, sink: str, name: str, key: str) -> DataFrame:
@@ -100,15 +109,16 @@ def stream_hourly_demand(
     index: AreaIndex,
     checkpoint: str,
     sink: str,
+    files_per_batch: int = 1,
 ) -> None:
     """Live counts of distinct jobs per zone and pickup hour, any lateness.
     Each micro-batch appends its changed keys under its batch id; a replayed
     batch repeats identical rows, which the reader collapses."""
-    stream = source(spark, landing, "delivery_requests")
+    stream = source(spark, landing, "delivery_requests", files_per_batch)
     intake = intake_ops.request_intake(stream, restaurants, index)
     jobs_area = demand_ops.jobs_with_area(job_ops.accepted_jobs(intake), restaurant_places)
     counts = demand_ops.hourly_counts(jobs_area)
-    _run(counts.writeStream.outputMode("update").foreachBatch(_write_batch(sink)), checkpoint)
+    _run(spark, counts.writeStream.outputMode("update").foreachBatch(_write_batch(sink)), checkpoint)
 
 
 def read_latest_by_key(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
@@ -120,134 +130,38 @@ def read_latest_by_key(spark: SparkSession, sink: str, keys: list[str]) -> DataF
 
 # --- courier positions -----------------------------------------------------------------
 
-POSITION_STATE = "x double, y double, captured timestamp, ping_id long"
-POSITION_OUT = "driver_id long, x double, y double, captured timestamp, ping_id long, removed boolean"
-
-
-def _position_step(expiry_ms: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        driver = key[0]
-        if state.hasTimedOut:
-            state.remove()
-            yield pd.DataFrame({"driver_id": [driver], "x": [None], "y": [None], "captured": [pd.NaT], "ping_id": [None], "removed": [True]})
-            return
-        best = state.get if state.exists else None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            top = pdf.sort_values(["captured", "ping_id"]).iloc[-1]
-            cand = (top["x"], top["y"], top["captured"], int(top["ping_id"]))
-            if best is None or (cand[2], cand[3]) > (pd.Timestamp(best[2]), best[3]):
-                best = cand
-        if best is None:
-            return
-        state.update(best)
-        state.setTimeoutTimestamp(int(pd.Timestamp(best[2]).timestamp() * 1000) + expiry_ms)
-        yield pd.DataFrame(
-            {"driver_id": [driver], "x": [best[0]], "y": [best[1]], "captured": [pd.Timestamp(best[2])], "ping_id": [best[3]], "removed": [False]}
-        )
-
-    return step
-
-
 def stream_courier_positions(
-    spark: SparkSession, landing: str, couriers: DataFrame, checkpoint: str, sink: str, expiry_min: int = 20
+    spark: SparkSession, landing: str, couriers: DataFrame, checkpoint: str, sink: str, expiry_min: int = 20,
+    files_per_batch: int = 1,
 ) -> None:
     """Last position per known courier; a ping older than the courier's
-    current one never replaces it, and couriers silent for ``expiry_min``
-    past the newest capture seen are forgotten."""
-    pings = source(spark, landing, "courier_pings")
+    current one never replaces it. State holds a courier's last ping of each span of
+    ``expiry_min`` and forgets it once the newest capture seen is that much later."""
+    pings = source(spark, landing, "courier_pings", files_per_batch)
     known = couriers.select("driver_id").distinct()
     rows = (
         pings.filter(F.col("coordinates").isNotNull())
-        .join(known, "driver_id", "left_semi")
+        .join(F.broadcast(known), "driver_id", "left_semi")
         .select("driver_id", F.col("coordinates.x").alias("x"), F.col("coordinates.y").alias("y"), "captured", "ping_id")
         .withWatermark("captured", f"{expiry_min} minutes")
     )
-    out = rows.groupBy("driver_id").applyInPandasWithState(
-        _position_step(expiry_min * 60_000), POSITION_OUT, POSITION_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
-    _run(out.writeStream.outputMode("append").foreachBatch(_write_batch(sink)), checkpoint)
+    last = F.max(F.struct("captured", "ping_id", "x", "y")).alias("last")
+    out = rows.groupBy("driver_id", F.window("captured", f"{expiry_min} minutes")).agg(last).select("driver_id", "last.*")
+    _run(spark, out.writeStream.outputMode("update").foreachBatch(_write_batch(sink)), checkpoint)
 
 
 def read_courier_positions(spark: SparkSession, sink: str, index: AreaIndex, expiry_min: int = 20) -> DataFrame:
-    """Final live positions: each courier's newest state unless removed, kept
-    when strictly later than the newest capture minus the expiry, with zone."""
+    """Final live positions: each courier's newest ping, kept when strictly
+    later than the newest capture minus the expiry, with zone."""
     df = spark.read.parquet(sink)
-    w = Window.partitionBy("driver_id").orderBy(F.col("batch_id").desc(), F.col("removed").asc())
-    last = df.withColumn("_r", F.row_number().over(w)).filter("_r = 1 AND NOT removed")
     newest = df.agg(F.max("captured")).first()[0]
-    live = last.filter(F.col("captured") > F.lit(newest) - F.make_interval(mins=F.lit(expiry_min)))
+    recent = df.filter(F.col("captured") > F.lit(newest) - F.make_interval(mins=F.lit(expiry_min)))
+    live = recent.groupBy("driver_id").agg(F.max(F.struct("captured", "ping_id", "x", "y")).alias("last")).select("driver_id", "last.*")
     return index.place(live.select("driver_id", "x", "y", "captured")).select("driver_id", "x", "y", "captured", "area_id")
 
 
 # --- job states ---------------------------------------------------------------------------
 
-STEP_STATE = "steps string"
-JOB_OUT = (
-    "job_id long, driver_id long, status_id int, start_time timestamp, payload_collected_time timestamp, end_time timestamp"
-)
-
-
-def fold_steps(steps: list[tuple]) -> tuple:
-    """Apply (t, kind, id, code, driver) steps in order from pending.
-    Codes: 0 claim, 3 collected, 4 delivered, 5 closed, 9 override."""
-    status, driver, start, collected, end = 1, None, None, None, None
-    for t, _kind, _id, code, d in sorted(steps, key=lambda s: (s[0], s[1], s[2])):
-        if code == job_ops.CLAIM and status == 1:
-            status, driver, start = 2, d, t
-        elif code == job_ops.OVERRIDE:
-            status, start = 2, t
-            driver = d if d is not None else driver
-        elif code == 3 and status == 2:
-            status, collected = 3, t
-        elif code == 4 and status == 3:
-            status, end = 4, t
-        elif code == 5 and status in (1, 2, 3):
-            status = 5
-    return status, driver, start, collected, end
-
-
-def _encode(steps: list[tuple]) -> str:
-    return ";".join(f"{int(pd.Timestamp(t).value)},{k},{i},{c},{'' if d is None else int(d)}" for t, k, i, c, d in steps)
-
-
-def _decode(text: str) -> list[tuple]:
-    out = []
-    for part in filter(None, text.split(";")):
-        t, k, i, c, d = part.split(",")
-        out.append((pd.Timestamp(int(t)), int(k), int(i), int(c), int(d) if d else None))
-    return out
-
-
-def _job_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    steps = _decode(state.get[0]) if state.exists else []
-    for pdf in batches:
-        for r in pdf.itertuples(index=False):
-            d = None if pd.isna(r.driver_id) else int(r.driver_id)
-            steps.append((pd.Timestamp(r.t), int(r.kind), int(r.id), int(r.code), d))
-    seen = {}
-    for s in steps:
-        seen[(s[1], s[2])] = s
-    steps = list(seen.values())
-    claims = [s for s in steps if s[1] == 0]
-    if len(claims) > 1:
-        first = min(claims, key=lambda s: (s[0], s[2]))
-        steps = [s for s in steps if s[1] != 0] + [first]
-    state.update((_encode(steps),))
-    status, driver, start, collected, end = fold_steps(steps)
-    yield pd.DataFrame(
-        {
-            "job_id": [key[0]],
-            "driver_id": [driver],
-            "status_id": [status],
-            "start_time": [start],
-            "payload_collected_time": [collected],
-            "end_time": [end],
-        }
-    )
-
-
 def stream_job_states(
     spark: SparkSession,
     claims_landing: str,
@@ -256,14 +170,16 @@ def stream_job_states(
     couriers: DataFrame,
     checkpoint: str,
     sink: str,
+    files_per_batch: int = 1,
 ) -> None:
     """Live job states from streamed claims and events. However late a step
     arrives, it is applied in time order as if on time: the state store keeps
-    the few steps of every job and refolds them."""
+    each job's first eligible claim and its few distinct events, and a job that gets
+    a new one is folded again."""
     jobs_s = jobs.select("job_id", "create_time")
     owners = intake_ops.account_ids(couriers, "account_email", "driver_id")
     claims = (
-        source(spark, claims_landing, "courier_claims")
+        source(spark, claims_landing, "courier_claims", files_per_batch)
         .withColumn("email", F.regexp_replace(F.lower("account_email"), r"\s+$", ""))
         .join(owners, "email", "left")
         .filter(F.col("resolved_id").isNotNull())
@@ -273,17 +189,22 @@ def stream_job_states(
                 F.lit(job_ops.CLAIM).alias("code"), F.col("resolved_id").alias("driver_id"))
     )
     events = (
-        source(spark, events_landing, "job_events")
+        source(spark, events_landing, "job_events", files_per_batch)
         .join(jobs_s, F.col("request_id") == F.col("job_id"))
         .select("job_id", F.col("event_time").alias("t"), F.lit(1).alias("kind"), F.col("event_id").alias("id"),
                 job_ops.event_code().alias("code"),
                 "driver_id")
     )
-    steps = claims.unionByName(events)
-    out = steps.groupBy("job_id").applyInPandasWithState(
-        _job_step, JOB_OUT, STEP_STATE, "append", GroupStateTimeout.NoTimeout
+    step = F.struct(*job_ops.STEP)
+    is_claim = F.col("kind") == 0
+    steps = claims.unionByName(events).filter(F.col("t").isNotNull()).groupBy("job_id").agg(
+        F.min(F.when(is_claim, step)).alias("claim"), F.collect_set(F.when(~is_claim, step)).alias("events")
+    )
+    state = job_ops.folded_state(F.concat("events", F.array_compact(F.array("claim"))))
+    out = steps.select("job_id", state.alias("s")).select(
+        "job_id", "s.driver_id", "s.status_id", "s.start_time", "s.payload_collected_time", "s.end_time"
     )
-    _run(out.writeStream.outputMode("append").foreachBatch(_write_batch(sink)), checkpoint)
+    _run(spark, out.writeStream.outputMode("update").foreachBatch(_write_batch(sink)), checkpoint)
 
 
 def read_job_states(spark: SparkSession, sink: str, jobs: DataFrame) -> DataFrame:
@@ -341,13 +262,14 @@ def stream_closed_hours(
     checkpoint: str,
     sink: str,
     delay: str = "1 hour",
+    files_per_batch: int = 1,
 ) -> None:
     """Emit each zone's pickup hour once, after the watermark (on request
     time, so an advance order never makes current ones late) has passed its
     end; empty hours emit zeros from a zone's first job on. State per zone
     holds only open hours, and request ids are only remembered for ``delay``.
     Requests later than that are left to the batch merge."""
-    stream = source(spark, landing, "delivery_requests").withWatermark("requested_at", delay)
+    stream = source(spark, landing, "delivery_requests", files_per_batch).withWatermark("requested_at", delay)
     once = stream.dropDuplicatesWithinWatermark(["request_id"])
     intake = intake_ops.request_intake(once, restaurants, index, distinct=False)
     jobs = demand_ops.jobs_with_area(job_ops.accepted_jobs(intake), restaurant_places).filter(F.col("area_id").isNotNull())
@@ -357,7 +279,7 @@ def stream_closed_hours(
     out = hours.groupBy("area_id").applyInPandasWithState(
         _closed_hours_step, HOUR_OUT, HOUR_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )
-    _run(out.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint)
+    _run(spark, out.writeStream.outputMode("append").format("parquet").option("path", sink), checkpoint)
 
 
 FORECAST_STATE = "last_hour long, history string"
@@ -400,7 +322,7 @@ def stream_forecasts(spark: SparkSession, closed_hours: str, checkpoint: str, st
         )
         append_forecasts(spark, store, rows)
 
-    _run(out.writeStream.outputMode("append").foreachBatch(append), checkpoint)
+    _run(spark, out.writeStream.outputMode("append").foreachBatch(append), checkpoint)
 
 
 def read_forecasts(spark: SparkSession, store: str) -> DataFrame:
