@@ -5,6 +5,7 @@ from datetime import datetime as dt
 from datetime import timedelta
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 
 from courierflow.operators.placement import AreaIndex
@@ -79,3 +80,42 @@ def test_order_and_batches_do_not_matter(spark, static, tmp_path):
         parts = [{name: [r for k, r in rows[i::slices] if k == name] for name in STREAMS} for i in range(slices)]
         parts[0]["job_events"] = [(1, 999, None, 3, at(2000), False)]
         assert follow(spark, static, tmp_path / str(n), parts, {1})[0] == want
+
+
+class State:
+    """State of one group between calls, with a clock set by the test."""
+
+    exists, get, timer = False, None, None
+
+    def __init__(self, now):
+        self.now = now
+
+    def getCurrentWatermarkMs(self):
+        return self.now
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def remove(self):
+        self.exists, self.get = False, None
+
+    def setTimeoutTimestamp(self, timer):
+        assert timer > self.now
+        self.timer = timer
+
+
+def test_one_call_follows_many_jobs():
+    minute, day = 60_000, 86_400_000
+    step, state = alerts._alert_step(10 * minute), State(0)
+
+    def call(now, jobs=(), owner=None, time=0):
+        state.now = now
+        rows = pd.DataFrame({"job_id": pd.Series(jobs, dtype="int64"), "at": pd.to_datetime(pd.Series([time] * len(jobs), dtype="int64"), unit="ms"),
+                             "restaurant_id": pd.Series([owner] * len(jobs), dtype="float64")})
+        return {r.job_id: r.status for out in step((0,), iter([rows]), state) for r in out.itertuples()}
+
+    assert call(0, range(1000), 7) == dict.fromkeys(range(1000), "waiting") and state.timer == 10 * minute + 1
+    assert call(0, range(500), time=5 * minute) == dict.fromkeys(range(500), "settled")
+    assert call(state.timer + 1) == dict.fromkeys(range(500, 1000), "raised")
+    assert call(day, [600], time=minute) == {600: "settled"}
+    assert call(4 * day) == {} and not state.exists
