@@ -154,8 +154,8 @@ def read_courier_positions(spark: SparkSession, sink: str, index: AreaIndex, exp
     """Final live positions: each courier's newest ping, kept when strictly
     later than the newest capture minus the expiry, with zone."""
     df = spark.read.parquet(sink)
-    newest = df.agg(F.max("captured")).first()[0]
-    recent = df.filter(F.col("captured") > F.lit(newest) - F.make_interval(mins=F.lit(expiry_min)))
+    newest = F.broadcast(df.agg(F.max("captured").alias("newest")))
+    recent = df.join(newest, F.col("captured") > F.col("newest") - F.make_interval(mins=F.lit(expiry_min)))
     live = recent.groupBy("driver_id").agg(F.max(F.struct("captured", "ping_id", "x", "y")).alias("last")).select("driver_id", "last.*")
     return index.place(live.select("driver_id", "x", "y", "captured")).select("driver_id", "x", "y", "captured", "area_id")
 
