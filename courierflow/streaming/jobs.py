@@ -54,6 +54,11 @@ def _run(spark: SparkSession, writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
+def _stored_places(restaurant_places: DataFrame) -> DataFrame:
+    """The restaurants' zones, found once and not again in every micro-batch."""
+    return restaurant_places.select("restaurant_id", "area_id").checkpoint()
+
+
 # --- requests -------------------------------------------------------------------------
 
 
@@ -115,8 +120,8 @@ def stream_hourly_demand(
     Each micro-batch appends its changed keys under its batch id; a replayed
     batch repeats identical rows, which the reader collapses."""
     stream = source(spark, landing, "delivery_requests", files_per_batch)
-    intake = intake_ops.request_intake(stream, restaurants, index)
-    jobs_area = demand_ops.jobs_with_area(job_ops.accepted_jobs(intake), restaurant_places)
+    intake = intake_ops.request_intake(stream, restaurants, index.stored())
+    jobs_area = demand_ops.jobs_with_area(job_ops.accepted_jobs(intake), _stored_places(restaurant_places))
     counts = demand_ops.hourly_counts(jobs_area)
     _run(spark, counts.writeStream.outputMode("update").foreachBatch(_write_batch(sink)), checkpoint)
 
