@@ -276,8 +276,8 @@ def stream_closed_hours(
     Requests later than that are left to the batch merge."""
     stream = source(spark, landing, "delivery_requests", files_per_batch).withWatermark("requested_at", delay)
     once = stream.dropDuplicatesWithinWatermark(["request_id"])
-    intake = intake_ops.request_intake(once, restaurants, index, distinct=False)
-    jobs = demand_ops.jobs_with_area(job_ops.accepted_jobs(intake), restaurant_places).filter(F.col("area_id").isNotNull())
+    intake = intake_ops.request_intake(once, restaurants, index.stored(), distinct=False)
+    jobs = demand_ops.jobs_with_area(job_ops.accepted_jobs(intake), _stored_places(restaurant_places)).filter(F.col("area_id").isNotNull())
     hours = jobs.select(
         "area_id", F.date_trunc("hour", "pickup_time").alias("start_hour"), "requested_at"
     )
