@@ -70,7 +70,7 @@ def stream_request_intake(
     are appended to the address, customer, job detail and job tables under ``sink``,
     rejected ones with their reason to ``rejected_requests``."""
     stream = source(spark, landing, "delivery_requests", files_per_batch)
-    rows = intake_ops.request_intake(stream, restaurants, index)
+    rows = intake_ops.request_intake(stream, restaurants, index.stored())
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()  # the tables must not each run the stream's state again
