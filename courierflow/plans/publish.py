@@ -36,8 +36,9 @@ def publish_areas(spark: SparkSession, root: str, out: str) -> None:
 
 
 def publish_intake(spark: SparkSession, root: str, out: str) -> None:
-    """Address, customer, job detail and job tables; rejected requests."""
-    intake_ops.write_intake(Delivery(spark, root).intake, out)
+    """Address, customer, job detail and job tables; rejected requests. They are all
+    written from one pass over the requests."""
+    intake_ops.write_intake(Delivery(spark, root).intake.checkpoint(), out)
 
 
 def publish_onboarding(spark: SparkSession, root: str, out: str) -> None:
@@ -54,9 +55,9 @@ def publish_onboarding(spark: SparkSession, root: str, out: str) -> None:
 
 def publish_series(spark: SparkSession, root: str, out: str) -> None:
     """The hourly demand series and the jobs left out for lack of a zone."""
-    d = Delivery(spark, root)
-    demand_ops.write_series(d.series, f"{out}/hourly_demand")
-    write_version(demand_ops.arealess_jobs(d.jobs_area), f"{out}/hourly_demand_rejects")
+    jobs_area = Delivery(spark, root).jobs_area.select("job_id", "restaurant_id", "pickup_time", "area_id").checkpoint()
+    demand_ops.write_series(demand_ops.hourly_demand(jobs_area), f"{out}/hourly_demand")
+    write_version(demand_ops.arealess_jobs(jobs_area), f"{out}/hourly_demand_rejects")
 
 
 def merge_series(spark: SparkSession, series_table: str, batch_jobs_area: DataFrame) -> str:

@@ -87,3 +87,16 @@ def test_areas_are_forecast_by_their_own_rule(spark):
         weeks = [count(i + 1 - 168 * w, 0) for w in (1, 2, 3, 4) if i + 1 - 168 * w >= 0]
         want = [count(i, 1), count(i - 23, 2) if i >= 23 else mean + 2, count(i - 167, 3) if i >= 167 else mean + 3, mean + 4, (sum(weeks) / len(weeks) if weeks else mean) + 5]
         assert [found[a, hours[i] + timedelta(hours=1)] for a in range(1, 6)] == pytest.approx(want, abs=1e-6)
+
+
+def test_intake_and_series_are_written_from_one_pass_over_the_requests(spark, data_root, tmp_path, monkeypatch):
+    from courierflow.plans import publish
+
+    plans = []
+    write_intake, write_series = publish.intake_ops.write_intake, publish.demand_ops.write_series
+    plan = lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+    monkeypatch.setattr(publish.intake_ops, "write_intake", lambda df, out: (plan(df), write_intake(df, out)))
+    monkeypatch.setattr(publish.demand_ops, "write_series", lambda df, out: (plan(df), write_series(df, out)))
+    publish.publish_intake(spark, f"{data_root}/sf0.001", str(tmp_path))
+    publish.publish_series(spark, f"{data_root}/sf0.001", str(tmp_path))
+    assert len(plans) == 2 and not any("account_email" in p and "Relation" in p for p in plans)
