@@ -40,8 +40,7 @@ def test_accuracy_on_documents_not_trained_on(spark, data_root, method):
     assert method == "classifier" or np.mean(toxic) > 0.9
 
 
-def test_rare_language_has_its_own_threshold(spark, monkeypatch):
-    monkeypatch.setattr(quality_classifier, "TRUSTED_DOCUMENTS", 200)
+def test_rare_language_has_its_own_threshold(spark):
     rng = np.random.default_rng(4)
     texts = [" ".join(rng.choice(["the", "road", "is", "long"] if i % 20 else ["ŷq", "ĝĥx", "zŭ", "9ĵ"], 60)) for i in range(1_600)]
     docs = spark.createDataFrame([(i, "rare" if i % 20 == 0 else "en", t) for i, t in enumerate(texts)], "doc_id long, lang string, text string")
@@ -66,7 +65,8 @@ def test_language_model_equals_plain_python(spark):
     """Interpolated modified Kneser-Ney written with dictionaries, over every next word."""
     rng = np.random.default_rng(1)
     texts = [" ".join(f"w{min(k, 30)}" for k in rng.zipf(1.5, rng.integers(1, 40))) for _ in range(60)]
-    model = quality_classifier.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    rows, unknown = quality_classifier.train(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3), parts=4)
+    model = quality_classifier.assembled(rows.toPandas(), unknown)
     runs = Counter()
     for text in texts:
         words = ["", "", *text.split()]
@@ -102,6 +102,21 @@ def test_language_model_equals_plain_python(spark):
         assert abs(got.sum() - 1) < 1e-4
 
 
+def test_all_trusted_text_is_learned(spark, monkeypatch):
+    """Each trusted document has a word of its own; the model knows those of half of them."""
+    seen = {}
+    train = quality_classifier.train
+    monkeypatch.setattr(quality_classifier, "train", lambda trusted, parts: seen.setdefault("model", (trusted, train(trusted, parts)))[1])
+    docs = spark.range(30_000).selectExpr("id as doc_id", "'en' as lang", "concat('the road w', id) as text")
+    quality_classifier.classify_quality(docs, docs.selectExpr("doc_id", "1 as quality", "0 as toxic"))
+    trusted, (rows, unknown) = seen["model"]
+    texts = trusted.toPandas().text
+    words, bounds = quality_classifier.tokens(pa.array(texts))
+    model = quality_classifier.assembled(rows.toPandas(), unknown)
+    assert len(texts) > 14_000
+    assert np.isin(words & quality_classifier.KEY, model.runs).all()
+
+
 def test_shuffled_words_are_less_probable(spark):
     rng = np.random.default_rng(5)
     phrases = ["the road is long", "a dog ran home", "we eat warm bread", "rain fell all night"]
